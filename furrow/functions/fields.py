@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 # An integer field: an optional sign followed by ASCII digits, nothing else.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-# One field of an Excel-style CSV line: either a double-quoted run in which a
-# doubled quote stands for one quote, or an unquoted run without commas.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field of an Excel-style CSV line, preceded by its comma: either a
+# double-quoted run in which a doubled quote stands for one quote, or an
+# unquoted run without commas. The line gets a leading comma first, so every
+# match consumes at least one character and an empty field is never skipped.
+CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def strip_cr(line: Column | str) -> Column:
@@ -46,7 +48,7 @@ def field(fields: Column, index: int, empty_as_null: bool = True) -> Column:
 
 def csv_fields(line: Column | str) -> Column:
     """Split an Excel-style CSV line into raw fields, quoted fields still quoted."""
-    return F.regexp_extract_all(_col(line), F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def unquote_csv(raw: Column) -> Column:
@@ -64,7 +66,7 @@ def csv_field(fields: Column, index: int) -> Column:
 def csv_fields_sql(line_sql: str) -> str:
     """SQL twin of :func:`csv_fields` for catalog views."""
     pattern = CSV_FIELD_PATTERN.replace("\\", "\\\\").replace("'", "\\'")
-    return f"regexp_extract_all({line_sql}, '{pattern}', 1)"
+    return f"regexp_extract_all(concat(',', {line_sql}), '{pattern}', 1)"
 
 
 def csv_field_sql(fields_sql: str, index: int) -> str:

@@ -30,10 +30,15 @@ def build_session(app_name: str = "furrow", master: str | None = None, shuffle_p
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; raises if the cluster names none."""
+    """The shared folder for checkpoints and intermediate tables.
+
+    This is the folder the cluster names in ``spark.checkpoint.dir``. Where the
+    session names none, a ``_furrow`` folder under the SQL warehouse is used,
+    which is shared storage on a cluster as well.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; jobs that cut lineage or stream need a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_furrow"
     return root.rstrip("/")
 
 

@@ -30,7 +30,7 @@ def external_csv_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     spark.sql(f"DROP TABLE IF EXISTS {raw}")
     spark.sql(
         f"CREATE TABLE {raw} (line STRING) USING csv "
-        f"OPTIONS (header 'true', sep '\\u0001', quote '', escape '', "
+        f"OPTIONS (header 'true', sep '\\u0001', quote '\\u0000', recursiveFileLookup 'true', "
         f"ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false', nullValue '\\u0002\\u0003') "
         f"LOCATION {_sql_string(path)}"
     )
@@ -53,7 +53,7 @@ def external_avro_table(spark: SparkSession, name: str, path: str, schema_url: s
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} USING {AVRO} "
-        f"OPTIONS (avroSchemaUrl {_sql_string(schema_url)}, pathGlobFilter '*.avro') "
+        f"OPTIONS (avroSchemaUrl {_sql_string(schema_url)}, pathGlobFilter '*.avro', recursiveFileLookup 'true') "
         f"LOCATION {_sql_string(path)}"
     )
     return spark.table(name)

@@ -23,25 +23,35 @@ def read_text_lines(spark: SparkSession, path: str, line_numbers: bool = True) -
 
     Only LF ends a line, so a carriage return stays at the end of a CRLF line,
     exactly as a line reader returns it. ``file_name`` is the path of the file.
-
-    With ``line_numbers`` the 1-based position of each line in its file is
-    computed without funnelling a file through one task: each input split is
-    numbered locally, the per-split line counts (one small row per split) are
-    turned into offsets with a window over each file's splits, and the offsets
-    are joined back by ``(file_name, split_start)``.
+    ``line_no`` is the 1-based position of the line in its file (see
+    :func:`number_lines`), or null without ``line_numbers``.
     """
-    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-    lines = raw.select(
+    raw = with_split_ids(spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path))
+    if not line_numbers:
+        return raw.select("file_name", F.lit(None).cast("bigint").alias("line_no"), "line")
+    return number_lines(raw)
+
+
+def with_split_ids(raw: DataFrame) -> DataFrame:
+    """From a text source's ``value`` rows to ``file_name, split_start, row_id, line``."""
+    return raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),
     )
-    if not line_numbers:
-        return lines.select("file_name", F.lit(None).cast("bigint").alias("line_no"), "line")
-    # Within one split the rows arrive in file order and row ids increase, so
-    # the smallest row id of a split marks its first line.
-    splits = lines.groupBy("file_name", "split_start").agg(
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Give each line its 1-based position in its file without funnelling a file through one task.
+
+    ``raw`` holds ``file_name, split_start, row_id, line`` as made by
+    :func:`with_split_ids`. Within one input split rows arrive in file order
+    with increasing row ids, so each split is numbered locally; the per-split
+    line counts (one small row per split) become offsets through a window over
+    each file's splits, and are joined back by ``(file_name, split_start)``.
+    """
+    splits = raw.groupBy("file_name", "split_start").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n")
     )
     per_file = Window.partitionBy("file_name").orderBy("split_start").rowsBetween(
@@ -53,7 +63,7 @@ def read_text_lines(spark: SparkSession, path: str, line_numbers: bool = True) -
         "first_id",
         F.coalesce(F.sum("n").over(per_file), F.lit(0)).alias("before"),
     )
-    return lines.join(offsets, ["file_name", "split_start"]).select(
+    return raw.join(offsets, ["file_name", "split_start"]).select(
         "file_name",
         (F.col("row_id") - F.col("first_id") + F.col("before") + 1).alias("line_no"),
         "line",
