@@ -21,8 +21,13 @@ CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def strip_cr(line: Column | str) -> Column:
-    """Remove one trailing carriage return, as a line reader would for CRLF files."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    """Remove one trailing carriage return, as a line reader would for CRLF files.
+
+    A plain suffix test rather than a regex: parsers inline this expression
+    into many derived fields and filters, so it must stay cheap.
+    """
+    c = _col(line)
+    return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def strict_int(text: Column | str, dtype: str = "int") -> Column:

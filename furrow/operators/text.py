@@ -67,16 +67,17 @@ def distinct_word_count(lines: DataFrame) -> DataFrame:
     return word_count(lines).agg(F.count(F.lit(1)).alias("n_unique"))
 
 
-def approx_distinct_word_count(lines: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """One row ``n_unique_est``: a HyperLogLog++ estimate of the vocabulary size.
-
-    The default relative standard deviation keeps the estimate within 2% of the
-    exact count with a margin of five standard deviations; each task keeps one
-    fixed-size sketch, so memory does not grow with the vocabulary.
+def approx_distinct_word_count(lines: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """One row ``n_unique_est``: a HyperLogLog sketch estimate of the vocabulary size.
+
+    Each task builds one mergeable sketch of ``2**lg_config_k`` slots and only
+    the sketches are shuffled, so memory does not grow with the vocabulary. At
+    the default the relative standard error is about 0.4%, which keeps the
+    estimate within 2% of the exact count with a margin of five standard
+    errors; small vocabularies are counted exactly by the sketch's list mode.
     """
-    return tokens(lines).agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("n_unique_est")
-    )
+    sketch = F.hll_sketch_agg("word", lg_config_k)
+    return tokens(lines).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("n_unique_est"))
 
 
 def letter_frequency(lines: DataFrame, threshold: int) -> DataFrame:
