@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_COLUMNS = ("file_name", "line_no", "line")
+# Largest number of (file, split) offset rows broadcast to number lines; beyond
+# it the offsets are joined with a shuffle instead.
+MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,10 +29,11 @@ def read_text_lines(spark: SparkSession, path: str, line_numbers: bool = True) -
     ``line_no`` is the 1-based position of the line in its file (see
     :func:`number_lines`), or null without ``line_numbers``.
     """
-    raw = with_split_ids(spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path))
+    scan = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    raw = with_split_ids(scan)
     if not line_numbers:
         return raw.select("file_name", F.lit(None).cast("bigint").alias("line_no"), "line")
-    return number_lines(raw)
+    return number_lines(raw, split_bound(scan))
 
 
 def with_split_ids(raw: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def with_split_ids(raw: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
+def number_lines(raw: DataFrame, split_bound: int | None = None) -> DataFrame:
     """Give each line its 1-based position in its file without funnelling a file through one task.
 
     ``raw`` holds ``file_name, split_start, row_id, line`` as made by
@@ -50,6 +54,10 @@ def number_lines(raw: DataFrame) -> DataFrame:
     with increasing row ids, so each split is numbered locally; the per-split
     line counts (one small row per split) become offsets through a window over
     each file's splits, and are joined back by ``(file_name, split_start)``.
+
+    ``split_bound`` is an upper bound on the number of splits (for a file scan,
+    files plus partitions). When it is at most :data:`MAX_BROADCAST_SPLITS`
+    the offsets are broadcast, so the lines themselves are never shuffled.
     """
     splits = raw.groupBy("file_name", "split_start").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n")
@@ -63,8 +71,18 @@ def number_lines(raw: DataFrame) -> DataFrame:
         "first_id",
         F.coalesce(F.sum("n").over(per_file), F.lit(0)).alias("before"),
     )
+    if split_bound is not None and split_bound <= MAX_BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
     return raw.join(offsets, ["file_name", "split_start"]).select(
         "file_name",
         (F.col("row_id") - F.col("first_id") + F.col("before") + 1).alias("line_no"),
         "line",
     )
+
+
+def split_bound(df: DataFrame) -> int:
+    """Upper bound on the input splits of a file scan: its files plus its partitions.
+
+    Both numbers come from planning (the file listing), so no job runs.
+    """
+    return len(df.inputFiles()) + df.rdd.getNumPartitions()
