@@ -178,19 +178,24 @@ def station_readings(readings: DataFrame) -> DataFrame:
 def hottest_reading_per_year(readings: DataFrame) -> DataFrame:
     """``Year, MaxTemp, StationId``: highest whole-degree reading per year, latest year first.
 
-    Ties after truncation go to the lowest station id. The maximum per year is
-    a hash aggregate with map-side partial results, so every task ships one
-    number per year however hot a year is. Only readings equal to their
-    year's maximum (one small row per year to match, which adaptive execution
-    broadcasts) reach the string minimum over station ids.
+    Ties after truncation go to the lowest station id. The readings are first
+    reduced to the maximum per ``(year, station)`` by a hash aggregate with
+    map-side partial results, so a hot station or year ships one number per
+    task. Only that small table (stations times years) reaches the
+    tie-breaking minimum of ``(-temperature, station_id)`` per year.
     """
-    whole = _whole_degree_readings(readings)
-    best = whole.groupBy("year").agg(F.max("temperature").alias("MaxTemp"))
-    ties = whole.join(best, (whole["year"] == best["year"]) & (whole["temperature"] == best["MaxTemp"]), "left_semi")
+    per_station = _whole_degree_readings(readings).groupBy("year", "station_id").agg(
+        F.max("temperature").alias("t")
+    )
+    best = F.min(F.struct((-F.col("t")).alias("neg"), F.col("station_id").alias("sid")))
     return (
-        ties.groupBy("year")
-        .agg(F.max("temperature").cast("int").alias("MaxTemp"), F.min("station_id").alias("StationId"))
-        .select(F.col("year").alias("Year"), "MaxTemp", "StationId")
+        per_station.groupBy("year")
+        .agg(best.alias("b"))
+        .select(
+            F.col("year").alias("Year"),
+            (-F.col("b.neg")).cast("int").alias("MaxTemp"),
+            F.col("b.sid").alias("StationId"),
+        )
         .orderBy(F.desc("Year"))
     )
 

@@ -17,8 +17,20 @@ MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``, spread over the cluster's cores."""
+    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a scan narrower than the cluster so parsing uses every core.
+
+    A small table is often one Parquet row group and so one task, while its
+    parsing and tokenizing are CPU-bound. Large inputs already have more scan
+    partitions than cores and are returned unchanged, so they are never
+    shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_text_lines(spark: SparkSession, path: str, line_numbers: bool = True) -> DataFrame:
