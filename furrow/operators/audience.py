@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.fields import field, split_fields, strict_int, strip_cr
+from furrow.sources.delimited import parse_delimited
 
 # Age band and result size of the top-sites report.
 TOP_SITES_LOW, TOP_SITES_HIGH, TOP_SITES_K = 18, 25, 5
@@ -19,37 +19,26 @@ DEFAULT_JOB = "lawyer"
 COUNT_GENDER, OLDEST_GENDER = "M", "F"
 
 
-def _split_lines(lines: DataFrame, sep: str) -> DataFrame:
-    line = strip_cr("line")
-    return lines.where(line != "").select("file_name", "line_no", split_fields(line, sep).alias("f"))
+# Field layouts of the raw files: (column, type) in field order.
+MEMBER_COLUMNS = (("name", "string"), ("age", "int"))
+VISIT_COLUMNS = (("username", "string"), ("website", "string"))
+PROFILE_COLUMNS = (("user_id", "bigint"), ("age", "int"), ("gender", "string"), ("occupation", "string"),
+                   ("zip", "string"))
 
 
 def parse_members(lines: DataFrame) -> DataFrame:
     """``name,age`` lines into ``file_name, line_no, name, age``."""
-    return _split_lines(lines, ",").select(
-        "file_name", "line_no", field(F.col("f"), 0).alias("name"), strict_int(field(F.col("f"), 1)).alias("age")
-    )
+    return parse_delimited(lines, MEMBER_COLUMNS, ",")
 
 
 def parse_visits(lines: DataFrame) -> DataFrame:
     """``username,website`` lines into ``file_name, line_no, username, website``."""
-    return _split_lines(lines, ",").select(
-        "file_name", "line_no", field(F.col("f"), 0).alias("username"), field(F.col("f"), 1).alias("website")
-    )
+    return parse_delimited(lines, VISIT_COLUMNS, ",")
 
 
 def parse_profiles(lines: DataFrame) -> DataFrame:
     """``user_id|age|gender|occupation|zip`` lines into typed profile rows; zip stays text."""
-    f = F.col("f")
-    return _split_lines(lines, "|").select(
-        "file_name",
-        "line_no",
-        strict_int(field(f, 0), "bigint").alias("user_id"),
-        strict_int(field(f, 1)).alias("age"),
-        field(f, 2).alias("gender"),
-        field(f, 3).alias("occupation"),
-        field(f, 4).alias("zip"),
-    )
+    return parse_delimited(lines, PROFILE_COLUMNS, "|")
 
 
 def member_visits(members: DataFrame, visits: DataFrame) -> DataFrame:

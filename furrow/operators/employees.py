@@ -9,9 +9,9 @@ are ignored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from furrow.functions.fields import csv_field, csv_field_sql, csv_fields, csv_fields_sql, strip_cr
+from furrow.functions.fields import csv_field_sql, csv_fields_sql
+from furrow.sources.delimited import parse_quoted_csv
 
 # Column names of the employee table, in header order.
 EMPLOYEE_COLUMNS = (
@@ -28,11 +28,8 @@ EMPLOYEE_CELLS = (
 
 def parse_employees(lines: DataFrame, keep_position: bool = False) -> DataFrame:
     """Employee rows from ``file_name, line_no, line``; header lines and empty lines give none."""
-    line = strip_cr("line")
-    f = csv_fields(line)
-    cols = [csv_field(f, i).alias(name) for i, name in enumerate(EMPLOYEE_COLUMNS)]
-    position = ["file_name", "line_no"] if keep_position else []
-    return lines.where((F.col("line_no") > 1) & (line != "")).select(*position, *cols)
+    rows = parse_quoted_csv(lines, [(c, "string") for c in EMPLOYEE_COLUMNS], header=True)
+    return rows if keep_position else rows.drop("file_name", "line_no")
 
 
 def employee_view_sql(raw_table: str) -> str:

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.fields import csv_field, csv_fields, field, split_fields, strict_int, strip_cr
+from furrow.sources.delimited import parse_delimited, parse_quoted_csv
 
 # Title prefixes counted by default by the genre-count job.
 DEFAULT_PREFIXES = ("A", "a")
@@ -17,39 +17,23 @@ TOP_GENRE, TOP_RATING, TOP_K = "Adventure", 5, 20
 TOP_RATED_HEADER = ("MovieId", "Genre", "Rating", "Title")
 
 
+# Field layouts of the raw files: (column, type) in field order.
+MOVIE_COLUMNS = (("movie_id", "bigint"), ("title", "string"), ("genres", "string"))
+RATING_COLUMNS = (("user_id", "bigint"), ("movie_id", "bigint"), ("rating", "int"), ("ts", "string"))
+
+
 def parse_movies(lines: DataFrame) -> DataFrame:
     """``movieId,title,genres`` CSV lines into ``file_name, line_no, movie_id, title, genres``.
 
     Quoted fields may hold commas and doubled quotes. Lines whose first field
     is not an integer (headers, junk) give no row.
     """
-    f = csv_fields(strip_cr("line"))
-    parsed = lines.select(
-        "file_name",
-        "line_no",
-        strict_int(csv_field(f, 0), "bigint").alias("movie_id"),
-        csv_field(f, 1).alias("title"),
-        csv_field(f, 2).alias("genres"),
-    )
-    return parsed.where(F.col("movie_id").isNotNull())
+    return parse_quoted_csv(lines, MOVIE_COLUMNS).where(F.col("movie_id").isNotNull())
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
     """``userId\\tmovieId\\trating\\ttimestamp`` lines into typed rating rows; header lines stay, with null ids."""
-    line = strip_cr("line")
-    f = F.col("f")
-    return (
-        lines.where(line != "")
-        .select("file_name", "line_no", split_fields(line, "\t").alias("f"))
-        .select(
-            "file_name",
-            "line_no",
-            strict_int(field(f, 0, empty_as_null=False), "bigint").alias("user_id"),
-            strict_int(field(f, 1, empty_as_null=False), "bigint").alias("movie_id"),
-            strict_int(field(f, 2, empty_as_null=False)).alias("rating"),
-            field(f, 3, empty_as_null=False).alias("ts"),
-        )
-    )
+    return parse_delimited(lines, RATING_COLUMNS, "\t", empty_as_null=False)
 
 
 def movie_genres(movies: DataFrame) -> DataFrame:

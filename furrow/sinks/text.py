@@ -92,6 +92,27 @@ def write_sharded_sorted(df: DataFrame, path: str, shard: str, key: Sequence[str
     )
 
 
+def write_hash_sharded(df: DataFrame, path: str, key: str, shards: int = 2, sep: str = "\t",
+                       columns: Sequence[str] | None = None) -> None:
+    """Split rows into ``shards`` folders by a deterministic hash of ``key``, each sorted by ``key``."""
+    cols = list(columns) if columns is not None else df.columns
+    sharded = df.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(shards)).cast("int"))
+    write_sharded_sorted(sharded, path, "shard", key, sep, cols)
+
+
+def write_range_routed(df: DataFrame, path: str, key: str, bounds: Sequence[int] = (1930,), sep: str = "\t",
+                       columns: Sequence[str] | None = None) -> None:
+    """Route rows to output ``i`` when ``key`` is below ``bounds[i]`` (the last takes the rest), each sorted by ``key``.
+
+    The bounds are given, never sampled, so a rerun routes every key the same way.
+    """
+    cols = list(columns) if columns is not None else df.columns
+    shard = F.lit(len(bounds))
+    for i, bound in reversed(list(enumerate(bounds))):
+        shard = F.when(F.col(key) < bound, F.lit(i)).otherwise(shard)
+    write_sharded_sorted(df.withColumn("shard", shard), path, "shard", key, sep, cols)
+
+
 def write_sorted_lines(df: DataFrame, path: str, sep: str = "\t", columns: Sequence[str] | None = None) -> None:
     """Write an already ordered DataFrame as delimited lines, keeping its order across part files."""
     write_delimited(df, path, sep, columns)
