@@ -200,6 +200,19 @@ def hottest_reading_per_year(readings: DataFrame) -> DataFrame:
     )
 
 
+def station_yearly_extremes(readings: DataFrame) -> DataFrame:
+    """``station_id, year, min_temp, max_temp, n``: valid whole-degree extremes per station and year."""
+    return (
+        _whole_degree_readings(readings)
+        .groupBy("station_id", "year")
+        .agg(
+            F.min("temperature").cast("int").alias("min_temp"),
+            F.max("temperature").cast("int").alias("max_temp"),
+            F.count(F.lit(1)).alias("n"),
+        )
+    )
+
+
 def station_sort(readings: DataFrame) -> DataFrame:
     """Every parsed reading as ``station_id, temperature, year`` in station order, hottest first."""
     return (

@@ -79,6 +79,10 @@ def hottest_reading_per_year_query(spark: SparkSession, tables_dir: str) -> Data
     return ops.hottest_reading_per_year(_readings(spark, tables_dir))
 
 
+def station_yearly_extremes_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.station_yearly_extremes(_readings(spark, tables_dir))
+
+
 def station_sort_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.station_sort(_readings(spark, tables_dir))
 
@@ -252,3 +256,11 @@ STATION_SORT_SQL = f"""
 SELECT station_id, tenths / 10.0 AS temperature, year
 FROM ({WEATHER_READINGS_SQL}) WHERE station_id IS NOT NULL AND year IS NOT NULL AND tenths IS NOT NULL
 """
+
+STATION_YEARLY_EXTREMES_SQL = f"""
+SELECT station_id, year, CAST(min(t) AS INTEGER) AS min_temp, CAST(max(t) AS INTEGER) AS max_temp, count(*) AS n
+FROM (
+  SELECT station_id, year, CAST(trunc(tenths / 10.0) AS INTEGER) AS t
+  FROM ({WEATHER_READINGS_SQL}) WHERE is_valid AND station_id IS NOT NULL AND year IS NOT NULL
+) GROUP BY station_id, year
+"""

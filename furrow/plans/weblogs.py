@@ -36,6 +36,10 @@ def frequent_clients_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.frequent_clients(ops.parse_access_log(_lines(spark, tables_dir)))
 
 
+def status_by_day_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.status_by_day(ops.parse_access_log(_lines(spark, tables_dir)))
+
+
 def access_log_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.access_log_report(ops.parse_access_log(_lines(spark, tables_dir)))
 
@@ -130,3 +134,7 @@ SELECT 'status' AS report, CAST(status AS VARCHAR) AS key, n FROM ({STATUS_COUNT
 UNION ALL
 SELECT 'clients' AS report, host AS key, n FROM ({FREQUENT_CLIENTS_SQL})
 """
+
+STATUS_BY_DAY_SQL = f"""
+SELECT log_date, status, count(*) AS n FROM ({ACCESS_LOG_ENTRIES_SQL}) GROUP BY log_date, status
+"""

@@ -203,3 +203,10 @@ def test_text_jobs_order_and_routing(spark, tmp_dir):
     plans.run_station_sort(spark, src, os.path.join(tmp_dir, "sorted"))
     lines = _text_lines(os.path.join(tmp_dir, "sorted"))
     assert lines[:2] == ["011990-99999 30.0 2018", "011990-99999 2.2 2018"] and len(lines) == 20
+
+
+def test_station_yearly_extremes(readings):
+    got = {(r.station_id, r.year): (r.min_temp, r.max_temp, r.n) for r in ops.station_yearly_extremes(readings).collect()}
+    assert got[("029070-99999", 1901)] == (-9, -5, 5)
+    assert got[("029810-99999", 1902)] == (0, 2, 8)
+    assert len(got) == 5

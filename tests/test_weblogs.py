@@ -67,3 +67,11 @@ def test_rejects_job_keeps_file_and_line(spark, tmp_dir):
     rejects = plans.run_access_log_rejects(spark, src, os.path.join(tmp_dir, "rejects"))
     got = sorted((r.line_no, r.line) for r in rejects.withColumn("f", F.col("file_name")).collect())
     assert got == [(3, LOG_ROWS[2]), (6, LOG_ROWS[5]), (8, LOG_ROWS[7]), (9, "")]
+
+
+def test_status_by_day_counts_every_entry(spark):
+    entries = ops.parse_access_log(lines_df(spark, LOG_ROWS))
+    got = {(r.log_date, r.status): r.n for r in ops.status_by_day(entries).collect()}
+    assert got == {(None, 200): 1, (None, 401): 1, (datetime.date(2004, 3, 7), 401): 2,
+                   (datetime.date(2004, 3, 8), 401): 1}
+    assert sum(got.values()) == entries.count()
