@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_KEY = ("row_key", "family", "qualifier")
@@ -47,10 +47,12 @@ def keyed_rows(cells: DataFrame, keys: DataFrame, families: Sequence[str] = PERS
 
     ``keys`` holds a ``row_key`` column; keys without cells give no row and a
     family without cells is null. The lookup is a semi join, so only the
-    wanted rows reach the grouping.
+    wanted rows are kept; they are then partitioned once by ``row_key``, which
+    serves the per-cell, per-family and per-row groupings without another
+    shuffle.
     """
     wanted = keys.select("row_key").where(F.col("row_key").isNotNull()).distinct()
-    cur = current_cells(cells.join(wanted, "row_key", "left_semi"))
+    cur = current_cells(cells.join(wanted, "row_key", "left_semi").repartition("row_key"))
     per_family = cur.groupBy("row_key", "family").agg(
         F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("cells")
     )
@@ -74,14 +76,15 @@ def raise_salary(
     Returns every current cell after the edit. A salary counts when it reads
     as a decimal number once commas are removed; it becomes ``value * factor``
     with two places, rounded half up. Changed cells take ``version``.
+
+    The cells are partitioned once by ``row_key``: the current-cell aggregate
+    and the window that marks a row's cells as targets both run on that
+    partitioning, so the table is scanned and shuffled once.
     """
-    cur = current_cells(cells)
-    targets = (
-        cur.where((F.col("family") == family) & (F.col("qualifier") == title_qualifier) & (F.col("value") == from_title))
-        .select(F.col("row_key").alias("target_key"))
-    )
-    marked = cur.join(targets, cur["row_key"] == targets["target_key"], "left").withColumn(
-        "is_target", F.col("target_key").isNotNull()
+    cur = current_cells(cells.repartition("row_key"))
+    title_match = (F.col("family") == family) & (F.col("qualifier") == title_qualifier) & (F.col("value") == from_title)
+    marked = cur.withColumn(
+        "is_target", F.max(F.coalesce(title_match, F.lit(False))).over(Window.partitionBy("row_key"))
     )
     in_family = F.col("family") == family
     is_title = F.col("is_target") & in_family & (F.col("qualifier") == title_qualifier)
