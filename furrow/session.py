@@ -7,10 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# State store that keeps streaming aggregation state on local disk instead of
+# the JVM heap, so running counts over large key spaces fit.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(app_name: str = "furrow", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with adaptive execution on and the web UI off.
+    """A session with adaptive execution on, the RocksDB state store and the web UI off.
 
     ``master`` and ``shuffle_partitions`` are left to the cluster's defaults
     unless given.
@@ -21,6 +24,7 @@ def build_session(app_name: str = "furrow", master: str | None = None, shuffle_p
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     if master:
         b = b.master(master)
