@@ -88,7 +88,7 @@ def run_oldest_segment_user(spark: SparkSession, profiles_path: str, output_path
     return out
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- result SQL (DuckDB) ---------------------------------------------------------
 
 # Fields of a delimited line: one trailing CR removed, empty lines dropped.
 _INT = r"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS {t}) END"

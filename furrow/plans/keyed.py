@@ -111,7 +111,7 @@ def run_raise_salary(spark: SparkSession, cells_path: str, snapshot_path: str,
     return spark.read.parquet(snapshot_path)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- result SQL (DuckDB) ---------------------------------------------------------
 
 CURRENT_CELLS_SQL = """
 SELECT row_key, family, qualifier, arg_max(value, (version, value)) AS value, max(version) AS version

@@ -72,7 +72,7 @@ def run_top_rated_movies(spark: SparkSession, movies_path: str, ratings_path: st
     return out
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- result SQL (DuckDB) ---------------------------------------------------------
 
 
 def _unquote(x: str) -> str:

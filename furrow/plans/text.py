@@ -132,7 +132,7 @@ def run_letter_frequency(spark: SparkSession, input_path: str, output_path: str,
     return lf
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- result SQL (DuckDB) ---------------------------------------------------------
 # DuckDB lower-cases U+0130 to a plain i; full Unicode lower-casing, as Spark
 # does, gives i followed by U+0307, so the lower-cased queries spell that out.
 

@@ -169,7 +169,7 @@ def run_station_sort(spark: SparkSession, input_path: str, output_path: str) ->
     return out
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- result SQL (DuckDB) ---------------------------------------------------------
 
 WEATHER_READINGS_SQL = r"""
 SELECT file_name, line_no, station_id, observed_at, year, tenths, quality,

@@ -87,7 +87,7 @@ def run_access_log_rejects(spark: SparkSession, input_path: str, table_path: str
     return spark.read.parquet(table_path)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- result SQL (DuckDB) ---------------------------------------------------------
 # RE2's \s leaves out the vertical tab, so the classes are spelled out.
 
 _NS = r"[^ \t\n\x0B\f\r]+"
