@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CELL_KEY = ("row_key", "family", "qualifier")
@@ -77,14 +77,21 @@ def raise_salary(
     as a decimal number once commas are removed; it becomes ``value * factor``
     with two places, rounded half up. Changed cells take ``version``.
 
-    The cells are partitioned once by ``row_key``: the current-cell aggregate
-    and the window that marks a row's cells as targets both run on that
-    partitioning, so the table is scanned and shuffled once.
+    The current cells are aggregated on the full cell key, so no row, however
+    large, lands in one task. Target rows come from a second read that the
+    designation filter prunes at the scan to designation cells only; they are
+    joined back by ``row_key``, broadcast when few, and otherwise sort-merge
+    joined with skewed keys split by adaptive execution.
     """
-    cur = current_cells(cells.repartition("row_key"))
-    title_match = (F.col("family") == family) & (F.col("qualifier") == title_qualifier) & (F.col("value") == from_title)
-    marked = cur.withColumn(
-        "is_target", F.max(F.coalesce(title_match, F.lit(False))).over(Window.partitionBy("row_key"))
+    cur = current_cells(cells)
+    targets = (
+        cur.where((F.col("family") == family) & (F.col("qualifier") == title_qualifier)
+                  & (F.col("value") == from_title))
+        .select(F.col("row_key").alias("target_key"))
+        .distinct()
+    )
+    marked = cur.join(targets, cur["row_key"] == targets["target_key"], "left").withColumn(
+        "is_target", F.col("target_key").isNotNull()
     )
     in_family = F.col("family") == family
     is_title = F.col("is_target") & in_family & (F.col("qualifier") == title_qualifier)
