@@ -161,7 +161,7 @@ def _whole_degree_readings(readings: DataFrame) -> DataFrame:
     return (
         valid_readings(readings)
         .where(F.col("station_id").isNotNull() & F.col("year").isNotNull())
-        .select("station_id", "year", F.expr("tenths div 10").alias("temperature"))
+        .select("station_id", "year", F.expr("tenths div 10").cast("int").alias("temperature"))
     )
 
 
