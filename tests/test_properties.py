@@ -58,3 +58,24 @@ def test_counts_match_plain_python(spark, rows, threshold):
             for ch in w:
                 letters[ch] += n
     assert dict((r.letter, r.n) for r in ops.letter_frequency(df, threshold).collect()) == dict(letters)
+
+
+FIELD = st.text(alphabet=["a", "Z", " ", ",", '"', "é", "|", "\t"], max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.lists(FIELD, min_size=3, max_size=3), min_size=1, max_size=40))
+def test_quoted_csv_round_trip(spark, rows):
+    import csv
+    import io
+
+    from furrow.sources.delimited import parse_quoted_csv
+
+    lines = []
+    for fields in rows:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue())
+    cols = [("a", "string"), ("b", "string"), ("c", "string")]
+    got = [tuple(r)[2:] for r in parse_quoted_csv(lines_df(spark, lines), cols).orderBy("line_no").collect()]
+    assert got == [tuple(r) for r in rows]
