@@ -9,7 +9,7 @@ from __future__ import annotations
 import inspect
 import sys
 
-from furrow.plans import audience, catalog, keyed, movies, text, weather, weblogs
+from furrow.plans import audience, catalog, ingestion, keyed, movies, text, weather, weblogs
 from furrow.session import build_session
 
 JOBS = {
@@ -37,12 +37,19 @@ JOBS = {
     "genre-counts-by-prefix": movies.run_genre_counts_by_prefix,
     "top-rated-movies": movies.run_top_rated_movies,
     "access-log-report": weblogs.run_access_log_report,
+    "access-log-entries": weblogs.run_access_log_entries,
     "access-log-rejects": weblogs.run_access_log_rejects,
     "keyed-table-load": keyed.run_keyed_table_load,
     "upsert-cells": keyed.run_upsert_cells,
     "raise-salary": keyed.run_raise_salary,
     "employee-table-overwrite": catalog.run_employee_table_overwrite,
     "employee-external-table": catalog.run_employee_external_table,
+    "spool-to-files": ingestion.run_spool_to_files,
+    "spool-fan-out": ingestion.run_spool_fan_out,
+    "stream-access-entries": ingestion.run_stream_access_entries,
+    "stream-weather-readings": ingestion.run_stream_weather_readings,
+    "stream-word-count": ingestion.run_stream_word_count,
+    "stream-host-counts": ingestion.run_stream_host_counts,
 }
 
 

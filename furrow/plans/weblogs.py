@@ -80,6 +80,21 @@ def run_access_log_report(
     )
 
 
+def run_access_log_entries(spark: SparkSession, input_path: str, entries_path: str, rejects_path: str) -> DataFrame:
+    """Write the parsed entries and, separately, every line that does not parse, as Parquet tables.
+
+    The numbered lines are persisted so both tables come from one read; they
+    are released when the job ends.
+    """
+    lines = read_text_lines(spark, input_path).persist()
+    try:
+        ops.parse_access_log(lines).write.mode("overwrite").parquet(entries_path)
+        ops.access_log_rejects(lines).write.mode("overwrite").parquet(rejects_path)
+    finally:
+        lines.unpersist()
+    return spark.read.parquet(entries_path)
+
+
 def run_access_log_rejects(spark: SparkSession, input_path: str, table_path: str) -> DataFrame:
     """Write every line that does not parse, with its file and line number, as a Parquet table."""
     rejects = ops.access_log_rejects(read_text_lines(spark, input_path))

@@ -75,3 +75,13 @@ def test_status_by_day_counts_every_entry(spark):
     assert got == {(None, 200): 1, (None, 401): 1, (datetime.date(2004, 3, 7), 401): 2,
                    (datetime.date(2004, 3, 8), 401): 1}
     assert sum(got.values()) == entries.count()
+
+
+def test_entries_job_writes_both_tables(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "logs")
+    os.makedirs(src)
+    with open(os.path.join(src, "access_log"), "w") as fh:
+        fh.write("\n".join(LOG_ROWS) + "\n")
+    entries = plans.run_access_log_entries(spark, src, os.path.join(tmp_dir, "e"), os.path.join(tmp_dir, "r"))
+    assert sorted(r.line_no for r in entries.collect()) == [1, 2, 4, 5, 7]
+    assert sorted(r.line_no for r in spark.read.parquet(os.path.join(tmp_dir, "r")).collect()) == [3, 6, 8, 9]
