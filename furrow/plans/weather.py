@@ -130,10 +130,17 @@ def run_yearly_mean_routed(spark: SparkSession, input_path: str, output_path: st
     return out
 
 
-def run_yearly_partial_sums(spark: SparkSession, input_path: str, table_path: str, mode: str = "append") -> DataFrame:
-    """Store per-file, per-year sums and counts; later batches append to the same table."""
+def run_yearly_partial_sums(spark: SparkSession, input_path: str, table_path: str,
+                            batch: str | None = None) -> DataFrame:
+    """Store per-file, per-year sums and counts of one batch of files under ``table_path``.
+
+    Each batch writes its own ``batch=NAME`` folder (by default the input
+    folder's name), which a rerun of the same batch replaces, so summaries are
+    never counted twice; the merge reads every batch folder.
+    """
+    name = batch or input_path.rstrip("/").rsplit("/", 1)[-1]
     out = ops.yearly_partial_sums(read_readings(spark, input_path))
-    out.write.mode(mode).parquet(table_path)
+    out.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch={name}")
     return out
 
 

@@ -46,8 +46,7 @@ def readings(spark):
 
 def test_parse_fields(spark):
     line = record("703165-99999", 1901, -98, quality="5", month="03", day="28", hour="10") + "ADD\r"
-    r = ops.parse_weather(fixture_lines(spark).limit(0).unionByName(
-        spark.createDataFrame([("f", 1, line)], "file_name string, line_no bigint, line string"))).first()
+    r = ops.parse_weather(spark.createDataFrame([("f", 1, line)], "file_name string, line_no bigint, line string")).first()
     assert (r.station_id, r.year, r.tenths, r.quality) == ("703165-99999", 1901, -98, "5")
     assert r.observed_at == datetime.datetime(1901, 3, 28, 10, 0)
     assert (r.is_malformed, r.is_missing, r.is_valid) == (False, False, True)
@@ -210,3 +209,19 @@ def test_station_yearly_extremes(readings):
     assert got[("029070-99999", 1901)] == (-9, -5, 5)
     assert got[("029810-99999", 1902)] == (0, 2, 8)
     assert len(got) == 5
+
+
+def test_partial_sums_batches_merge_and_reruns_replace(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "in")
+    _write_records(src, spark)
+    table = os.path.join(tmp_dir, "sums")
+    for name in sorted(os.listdir(src)):
+        one = os.path.join(tmp_dir, "batches", name)
+        os.makedirs(one)
+        os.link(os.path.join(src, name), os.path.join(one, name))
+        plans.run_yearly_partial_sums(spark, one, table)
+    plans.run_yearly_partial_sums(spark, os.path.join(tmp_dir, "batches", sorted(os.listdir(src))[0]), table)
+    merged = plans.run_merge_partial_averages(spark, table, os.path.join(tmp_dir, "means"))
+    whole = dict(collect(ops.yearly_mean(ops.parse_weather(fixture_lines(spark)))))
+    assert {r.year: r.avg_temp for r in merged.collect()} == pytest.approx(whole)
+    assert sum(r.n for r in merged.collect()) == 20
