@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.operators.relational import filter_equals, filter_range
 from furrow.sources.delimited import parse_delimited
 
 # Age band and result size of the top-sites report.
@@ -68,7 +69,7 @@ def top_sites_by_age(
     reduced to a count per name, so members sharing a name still multiply.
     """
     in_band = (
-        members.where(F.col("age").between(low, high) & F.col("name").isNotNull())
+        filter_range(members, "age", low, high).where(F.col("name").isNotNull())
         .groupBy("name")
         .agg(F.count(F.lit(1)).alias("members"))
     )
@@ -89,7 +90,8 @@ def top_sites_by_age(
 def segment_user_count(profiles: DataFrame, job: str = DEFAULT_JOB, gender: str = COUNT_GENDER) -> DataFrame:
     """One row ``n``: profiles with exactly this occupation and gender; 0 when none."""
     return (
-        profiles.where((F.col("occupation") == job) & (F.col("gender") == gender) & F.col("user_id").isNotNull())
+        filter_equals(profiles, occupation=job, gender=gender)
+        .where(F.col("user_id").isNotNull())
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
@@ -97,12 +99,8 @@ def segment_user_count(profiles: DataFrame, job: str = DEFAULT_JOB, gender: str
 def oldest_segment_user(profiles: DataFrame, job: str = DEFAULT_JOB, gender: str = OLDEST_GENDER) -> DataFrame:
     """One row ``user_id`` of the oldest matching user, ties to the smallest id; no row if none."""
     return (
-        profiles.where(
-            (F.col("occupation") == job)
-            & (F.col("gender") == gender)
-            & F.col("user_id").isNotNull()
-            & F.col("age").isNotNull()
-        )
+        filter_equals(profiles, occupation=job, gender=gender)
+        .where(F.col("user_id").isNotNull() & F.col("age").isNotNull())
         .orderBy(F.desc("age"), F.asc("user_id"))
         .limit(1)
         .select("user_id")

@@ -61,6 +61,22 @@ def keyed_rows(cells: DataFrame, keys: DataFrame, families: Sequence[str] = PERS
     )
 
 
+def get_cells(cells: DataFrame, keys: DataFrame, family: str | None = None,
+              qualifier: str | None = None) -> DataFrame:
+    """Current cells of the rows in ``keys``, optionally of one family and one qualifier.
+
+    The family and qualifier filters apply before the current-cell aggregate,
+    so they reach the scan.
+    """
+    wanted = keys.select("row_key").where(F.col("row_key").isNotNull()).distinct()
+    picked = cells
+    if family is not None:
+        picked = picked.where(F.col("family") == family)
+    if qualifier is not None:
+        picked = picked.where(F.col("qualifier") == qualifier)
+    return current_cells(picked.join(wanted, "row_key", "left_semi"))
+
+
 def raise_salary(
     cells: DataFrame,
     version: int,

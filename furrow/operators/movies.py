@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.operators.relational import distinct_rows, filter_prefix
 from furrow.sources.delimited import parse_delimited, parse_quoted_csv
 
 # Title prefixes counted by default by the genre-count job.
@@ -47,11 +48,8 @@ def movie_genres(movies: DataFrame) -> DataFrame:
 
 def genre_counts_by_prefix(movies: DataFrame, prefixes: Iterable[str] = DEFAULT_PREFIXES) -> DataFrame:
     """``genre, n``: genre rows of movies whose title starts with any prefix, sorted by genre."""
-    cond = F.lit(False)
-    for p in prefixes:
-        cond = cond | F.coalesce(F.col("title").startswith(p), F.lit(False))
     return (
-        movie_genres(movies.where(cond))
+        movie_genres(filter_prefix(movies, "title", prefixes))
         .groupBy("genre")
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy("genre")
@@ -75,7 +73,7 @@ def distinct_genre_ratings(genres: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     g = genres.where(F.col("movie_id").isNotNull()).select("movie_id", "genre", "title").distinct()
     r = ratings.where(F.col("movie_id").isNotNull()).select("movie_id", "rating").distinct()
-    return g.join(r, "movie_id", "inner").select("movie_id", "genre", "rating", "title").distinct()
+    return distinct_rows(g.join(r, "movie_id", "inner"), ["movie_id", "genre", "rating", "title"])
 
 
 def top_rated_movies(
