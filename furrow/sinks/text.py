@@ -111,8 +111,3 @@ def write_range_routed(df: DataFrame, path: str, key: str, bounds: Sequence[int]
     for i, bound in reversed(list(enumerate(bounds))):
         shard = F.when(F.col(key) < bound, F.lit(i)).otherwise(shard)
     write_sharded_sorted(df.withColumn("shard", shard), path, "shard", key, sep, cols)
-
-
-def write_sorted_lines(df: DataFrame, path: str, sep: str = "\t", columns: Sequence[str] | None = None) -> None:
-    """Write an already ordered DataFrame as delimited lines, keeping its order across part files."""
-    write_delimited(df, path, sep, columns)
