@@ -29,8 +29,13 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than cores and are returned unchanged, so they are never
     shuffled for this.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < cores
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as planned.
+        return df
+    return df.repartition(cores) if narrow else df
 
 
 def read_text_lines(spark: SparkSession, path: str, line_numbers: bool = True) -> DataFrame:
@@ -97,4 +102,8 @@ def split_bound(df: DataFrame) -> int:
 
     Both numbers come from planning (the file listing), so no job runs.
     """
-    return len(df.inputFiles()) + df.rdd.getNumPartitions()
+    try:
+        return len(df.inputFiles()) + df.rdd.getNumPartitions()
+    except Exception:
+        # Without the RDD API the bound is unknown, so the offsets are not broadcast.
+        return MAX_BROADCAST_SPLITS + 1
