@@ -40,7 +40,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     session names none, a ``_furrow`` folder under the SQL warehouse is used,
     which is shared storage on a cluster as well.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None)
+    if not root:
+        try:
+            root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+        except Exception:
+            root = None
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_furrow"
     return root.rstrip("/")
