@@ -1,6 +1,6 @@
 """Tokenizer expressions shared by the text jobs.
 
-Three modes exist because the text jobs historically split lines in three
+Three modes exist because the text jobs split lines in three
 different ways, and each mode's quirks are part of its results:
 
 ``whitespace``
