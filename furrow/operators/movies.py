@@ -76,6 +76,27 @@ def distinct_genre_ratings(genres: DataFrame, ratings: DataFrame) -> DataFrame:
     return distinct_rows(g.join(r, "movie_id", "inner"), ["movie_id", "genre", "rating", "title"])
 
 
+def genre_rating_summary(genres: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``genre, n_ratings, avg_rating``: ratings per genre over the genre-rating pairs.
+
+    Ratings are first summed and counted per movie, so the join carries one
+    row per movie and genre instead of one per rating; a movie with very many
+    ratings costs one partial row per task.
+    """
+    per_movie = (
+        ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull())
+        .groupBy("movie_id")
+        .agg(F.count(F.lit(1)).alias("k"), F.sum("rating").alias("s"))
+    )
+    g = genres.where(F.col("movie_id").isNotNull()).select("movie_id", "genre")
+    return (
+        g.join(per_movie, "movie_id", "inner")
+        .groupBy("genre")
+        .agg(F.sum("k").alias("n_ratings"), F.sum("s").alias("s"))
+        .select("genre", "n_ratings", (F.col("s") / F.col("n_ratings")).cast("double").alias("avg_rating"))
+    )
+
+
 def top_rated_movies(
     genres: DataFrame,
     ratings: DataFrame,

@@ -213,6 +213,17 @@ def station_yearly_extremes(readings: DataFrame) -> DataFrame:
     )
 
 
+def station_yearly_mean(readings: DataFrame) -> DataFrame:
+    """``station_id, year, avg_temp, n``: mean in degrees per station and year over valid readings."""
+    return (
+        valid_readings(readings)
+        .where(F.col("station_id").isNotNull() & F.col("year").isNotNull())
+        .groupBy("station_id", "year")
+        .agg(F.sum("tenths").alias("s"), F.count(F.lit(1)).alias("n"))
+        .select("station_id", "year", _mean(F.col("s"), F.col("n")), "n")
+    )
+
+
 def station_sort(readings: DataFrame) -> DataFrame:
     """Every parsed reading as ``station_id, temperature, year`` in station order, hottest first."""
     return (

@@ -46,6 +46,10 @@ def distinct_genre_ratings_query(spark: SparkSession, tables_dir: str) -> DataFr
     return ops.distinct_genre_ratings(ops.movie_genres(_movies(spark, tables_dir)), _ratings(spark, tables_dir))
 
 
+def genre_rating_summary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.genre_rating_summary(ops.movie_genres(_movies(spark, tables_dir)), _ratings(spark, tables_dir))
+
+
 def top_rated_movies_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_rated_movies(ops.movie_genres(_movies(spark, tables_dir)), _ratings(spark, tables_dir))
 
@@ -126,3 +130,8 @@ SELECT movie_id AS MovieId, genre AS Genre, rating AS Rating, title AS Title
 FROM ({DISTINCT_GENRE_RATINGS_SQL}) WHERE genre = 'Adventure' AND rating = 5
 ORDER BY movie_id, title NULLS FIRST LIMIT 20
 """
+
+GENRE_RATING_SUMMARY_SQL = f"""
+SELECT genre, count(*) AS n_ratings, CAST(sum(rating) AS DOUBLE) / count(*) AS avg_rating
+FROM ({MOVIE_GENRE_RATINGS_SQL}) WHERE rating IS NOT NULL GROUP BY genre
+"""

@@ -83,6 +83,10 @@ def station_yearly_extremes_query(spark: SparkSession, tables_dir: str) -> DataF
     return ops.station_yearly_extremes(_readings(spark, tables_dir))
 
 
+def station_yearly_mean_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.station_yearly_mean(_readings(spark, tables_dir))
+
+
 def station_sort_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.station_sort(_readings(spark, tables_dir))
 
@@ -271,3 +275,9 @@ FROM (
   FROM ({WEATHER_READINGS_SQL}) WHERE is_valid AND station_id IS NOT NULL AND year IS NOT NULL
 ) GROUP BY station_id, year
 """
+
+STATION_YEARLY_MEAN_SQL = f"""
+SELECT station_id, year, CAST(sum(tenths) AS DOUBLE) / (10.0 * count(*)) AS avg_temp, count(*) AS n
+FROM ({WEATHER_READINGS_SQL}) WHERE is_valid AND station_id IS NOT NULL AND year IS NOT NULL
+GROUP BY station_id, year
+"""

@@ -86,3 +86,11 @@ def test_top_rated_movies_orders_by_id(spark, tmp_dir):
     part = [n for n in os.listdir(out) if n.startswith("part-")][0]
     with open(os.path.join(out, part)) as fh:
         assert fh.read() == 'MovieId\tGenre\tRating\tTitle\n1\tAdventure\t5\t"Quote ""A"", Inc (2000)"\n'
+
+
+def test_genre_rating_summary(spark):
+    genres = ops.movie_genres(ops.parse_movies(lines_df(spark, MOVIE_ROWS)))
+    got = {r.genre: (r.n_ratings, r.avg_rating) for r in ops.genre_rating_summary(genres, _ratings(spark)).collect()}
+    assert got["Adventure"] == (4, 5.0)
+    assert got["Comedy"] == (1, 4.0)
+    assert got["Action"] == (2, 5.0)

@@ -9,6 +9,8 @@ import pytest
 from furrow.plans import audience, catalog, keyed, movies, text, weather, weblogs
 
 SCHEMAS = [
+    (movies.genre_rating_summary_query, "genre string, n_ratings bigint, avg_rating double"),
+    (weather.station_yearly_mean_query, "station_id string, year int, avg_temp double, n bigint"),
     (audience.member_visits_query, "name string, age int, website string"),
     (audience.oldest_segment_user_query, "user_id bigint"),
     (audience.segment_user_count_query, "n bigint"),

@@ -225,3 +225,9 @@ def test_partial_sums_batches_merge_and_reruns_replace(spark, tmp_dir):
     whole = dict(collect(ops.yearly_mean(ops.parse_weather(fixture_lines(spark)))))
     assert {r.year: r.avg_temp for r in merged.collect()} == pytest.approx(whole)
     assert sum(r.n for r in merged.collect()) == 20
+
+
+def test_station_yearly_mean(readings):
+    got = {(r.station_id, r.year): (r.avg_temp, r.n) for r in ops.station_yearly_mean(readings).collect()}
+    assert got[("011990-99999", 2018)] == (pytest.approx(16.1), 2)
+    assert got[("029070-99999", 1901)] == (pytest.approx(-7.22), 5)
