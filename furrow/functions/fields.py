@@ -83,6 +83,14 @@ def csv_field_sql(fields_sql: str, index: int) -> str:
     )
 
 
+def decode_path(path: Column | str) -> Column:
+    """A file path as written on disk from its URI form (``%20`` back to a space).
+
+    A literal ``+`` is protected first, since it is not a space in a path.
+    """
+    return F.url_decode(F.replace(_col(path), F.lit("+"), F.lit("%2B")))
+
+
 def _regex_literal(sep: str) -> str:
     return "".join("\\" + ch if ch in r".^$|?*+()[]{}\\" else ch for ch in sep)
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from furrow.functions.fields import decode_path
+
 LINE_COLUMNS = ("file_name", "line_no", "line")
 # Largest number of (file, split) offset rows broadcast to number lines; beyond
 # it the offsets are joined with a shuffle instead.
@@ -56,7 +58,7 @@ def read_text_lines(spark: SparkSession, path: str, line_numbers: bool = True) -
 def with_split_ids(raw: DataFrame) -> DataFrame:
     """From a text source's ``value`` rows to ``file_name, split_start, row_id, line``."""
     return raw.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        decode_path(F.col("_metadata.file_path")).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("line"),

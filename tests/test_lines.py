@@ -48,3 +48,12 @@ def test_offsets_broadcast_only_under_the_bound(spark, tmp_dir, monkeypatch):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in small
     assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
+
+
+def test_file_names_keep_spaces_plus_and_percent(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "in", "web 01")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a+b%c é.log"), "w") as fh:
+        fh.write("x\n")
+    names = {r.file_name for r in read_text_lines(spark, os.path.join(tmp_dir, "in")).collect()}
+    assert len(names) == 1 and names.pop().endswith("/in/web 01/a+b%c é.log")
