@@ -26,6 +26,10 @@ CHARACTER_CLASSES = {
 }
 
 
+#: Columns that scoring adds.
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "character_distance", "word_distance", "base_failed", "kept"]
+
+
 @dataclass(frozen=True)
 class Language:
     """Reference of one language: shares of the character classes, and of common words among all words."""
@@ -47,16 +51,15 @@ LANGUAGES = {
 }
 
 
-def _divergence(document: list[Column], reference: list[float]) -> Column:
-    """Jensen-Shannon distance (base 2) of a distribution given as columns to a fixed one."""
-    def part(p: Column, middle: Column) -> Column:
-        return F.when(p > 0, p * F.log2(p / middle)).otherwise(0.0)
+def _divergence(counts: str, total: str, reference: list[float]) -> Column:
+    """Jensen-Shannon distance (base 2) of counts, and what is left of their total, to fixed shares."""
+    def part(p: Column, q: Column) -> Column:
+        return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
-    total = F.lit(0.0)
-    for p, q in zip(document, reference, strict=True):
-        middle = (p + F.lit(q)) / 2
-        total = total + part(p, middle) + part(F.lit(q), middle)
-    return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
+    rest = F.col(total) - F.aggregate(counts, F.lit(0), lambda a, b: a + b)
+    shares = F.transform(F.concat(counts, F.array(rest.cast("int"))), lambda n: n / F.greatest(total, F.lit(1)))
+    parts = F.zip_with(shares, F.array(*map(F.lit, reference)), lambda p, q: part(p, q) + part(q, p))
+    return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
 def _windows_by_hash(words: str, size: int = 3) -> Column:
@@ -93,29 +96,25 @@ def score_quality(documents: DataFrame, languages: dict[str, Language] | None =
                                                         OR coalesce(x.hash = get(_windows, i + 1).hash, false)), x -> x.at))"""))
     covered = F.expr("""
         aggregate(_places, struct(0L AS n, -3 AS last), (a, p) -> struct(a.n + least(3, p - a.last) AS n, p AS last), a -> a.n)""")
-    characters = F.char_length(text)
-    counts = [F.regexp_count(text, F.lit(p)) for p in CHARACTER_CLASSES.values()]
     common = sorted({w for language in languages.values() for w in language.words})
     step = step.select(
-        *(c for c in documents.columns if c not in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "character_distance", "word_distance", "base_failed", "kept")),
+        *(c for c in documents.columns if c not in MEASURES),
         F.size("_words").cast("long").alias("n_words"),
         F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         covered.cast("long").alias("n_repeat_words"),
-        characters.alias("_characters"), F.array(*counts).alias("_classes"),
+        F.char_length(text).alias("_characters"),
+        F.array(*(F.regexp_count(text, F.lit(p)) for p in CHARACTER_CLASSES.values())).alias("_classes"),
         F.filter("_words", lambda w: w.isin(common)).alias("_common"))
-    share = [F.col("_classes")[k] / F.greatest("_characters", F.lit(1)) for k in range(len(CHARACTER_CLASSES))]
-    share.append(F.greatest(F.lit(0.0), 1 - sum(share, F.lit(0.0))))
-    by_characters, by_words = [], []
-    for language in languages.values():
-        by_characters.append(_divergence(share, list(language.characters)))
-        words = [_occurrences(word) / F.greatest("n_words", F.lit(1)) for word in language.words]
-        rest = F.greatest(F.lit(0.0), 1 - sum(words, F.lit(0.0)))
-        by_words.append(_divergence([*words, rest], [*language.words.values(), 1 - sum(language.words.values())]))
+    step = step.withColumns({f"_words_{name}": F.array(*map(_occurrences, language.words)) for name, language in languages.items()})
+    characters = F.least(*(_divergence("_classes", "_characters", list(x.characters)) for x in languages.values()))
+    words = F.least(*(_divergence(f"_words_{name}", "n_words", [*x.words.values(), 1 - sum(x.words.values())])
+                      for name, x in languages.items()))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return step.withColumn("character_distance", F.least(*by_characters)).withColumn("word_distance", F.least(*by_words)) \
-        .withColumn("base_failed", failed) \
-        .withColumn("kept", ~failed & (F.col("character_distance") <= max_character_distance)
-                    & ((F.col("n_words") < min_histogram_words) | (F.col("word_distance") <= max_word_distance))) \
-        .drop("_characters", "_classes", "_common")
+    step = step.withColumns({"character_distance": characters, "word_distance": words, "base_failed": failed})
+    kept = ~F.col("base_failed") & (F.col("character_distance") <= max_character_distance) \
+        & ((F.col("n_words") < min_histogram_words) | (F.col("word_distance") <= max_word_distance))
+    # Unfolding one row keeps later filters on the measures from computing them a second time.
+    return step.select(*(c for c in documents.columns if c not in MEASURES),
+                       F.inline(F.array(F.struct(*MEASURES[:-1], kept.alias("kept")))))
