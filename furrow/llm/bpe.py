@@ -17,13 +17,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from furrow.llm.wordhash import chunks
 
 #: Distinct words that a table holds before it starts anew, which bounds its memory.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 500_000
+#: Bytes of text split at once; every word is an object of its own.
+CHUNK_BYTES = 1 << 20
+#: New words encoded at once.
+ENCODED_WORDS = 5000
 #: Ids decoded at once.
-DECODED_IDS = 1 << 21
+DECODED_IDS = 1 << 19
 
 
 class WordTable:
@@ -31,8 +36,6 @@ class WordTable:
 
     def __init__(self, vocabulary: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -48,7 +51,8 @@ class WordTable:
             self._clear()
         new = [w for w in dict.fromkeys(words) if w not in self.rows]
         if new:
-            found = [x.ids for x in self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)]
+            found = [x.ids for at in range(0, len(new), ENCODED_WORDS) for x in self.tokenizer.encode_batch_fast(
+                [w.decode() for w in new[at:at + ENCODED_WORDS]], add_special_tokens=False)]
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
             sizes = np.array([len(x) for x in found])
             self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
@@ -71,7 +75,7 @@ def encode_texts(documents: DataFrame, vocabulary_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(vocabulary)
-        for batch in chunks(batches):
+        for batch in chunks(batches, CHUNK_BYTES):
             split = [(text or "").encode().split() for text in batch.column("text").to_pylist()]
             ids, sizes = table.encode([w for words in split for w in words])
             ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([0, *map(len, split)])]
@@ -88,11 +92,11 @@ def decode_ids(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
     are joined by spaces. Null or empty ``ids`` give an empty text. Returns the columns of
     ``encode_texts`` and ``decoded``.
     """
-    vocabulary = Path(vocabulary_file).read_text(encoding="utf-8")
+    tokenizer = Tokenizer.from_file(vocabulary_file)
+    vocabulary = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTable(vocabulary).tokenizer
-        pieces = pa.array([tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())], pa.string())
+        pieces = pa.array(vocabulary, pa.string())
         for batch in batches:
             ids = batch.column("ids").fill_null(pa.scalar([], batch.column("ids").type))
             bulk = np.cumsum(np.diff(ids.offsets.to_numpy())) // DECODED_IDS
