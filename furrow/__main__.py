@@ -40,11 +40,15 @@ JOBS = {
     "access-log-entries": weblogs.run_access_log_entries,
     "access-log-rejects": weblogs.run_access_log_rejects,
     "keyed-table-load": keyed.run_keyed_table_load,
+    "keyed-rows": keyed.run_keyed_rows,
+    "keyed-row-count": keyed.run_keyed_row_count,
     "upsert-cells": keyed.run_upsert_cells,
     "raise-salary": keyed.run_raise_salary,
     "employee-table-overwrite": catalog.run_employee_table_overwrite,
     "employee-external-table": catalog.run_employee_external_table,
+    "external-avro-table": catalog.run_external_avro_table,
     "spool-to-files": ingestion.run_spool_to_files,
+    "spool-to-log": ingestion.run_spool_to_log,
     "spool-fan-out": ingestion.run_spool_fan_out,
     "stream-access-entries": ingestion.run_stream_access_entries,
     "stream-weather-readings": ingestion.run_stream_weather_readings,
@@ -52,12 +56,17 @@ JOBS = {
     "stream-host-counts": ingestion.run_stream_host_counts,
 }
 
+# Arguments that hold several values, separated by commas.
+LISTS = ("keywords", "prefixes", "row_keys")
+
 
 def _convert(param: inspect.Parameter, value: str):
-    if param.annotation in ("int", int) or isinstance(param.default, int) and not isinstance(param.default, bool):
+    if param.annotation in ("int", "int | None", int) or isinstance(param.default, int) and not isinstance(param.default, bool):
         return int(value)
     if param.annotation in ("bool", bool) or isinstance(param.default, bool):
         return value.lower() in ("1", "true", "yes")
+    if isinstance(param.default, (list, tuple)) or param.name in LISTS:
+        return value.split(",")
     return value
 
 

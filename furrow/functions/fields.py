@@ -16,8 +16,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # One field of an Excel-style CSV line, preceded by its comma: either a
 # double-quoted run in which a doubled quote stands for one quote, or an
 # unquoted run without commas. The line gets a leading comma first, so every
-# match consumes at least one character and an empty field is never skipped.
-CSV_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# match consumes at least one character and an empty field is never skipped. The
+# possessive quantifiers keep the matcher's stack flat, however long a field is.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+(?="))*+"|[^,]*)'
 
 
 def strip_cr(line: Column | str) -> Column:

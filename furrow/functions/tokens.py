@@ -42,7 +42,7 @@ def tokenize(line: Column | str, mode: str = "whitespace", lowercase: bool = Fal
         sep = SPACE_CLASS
     else:
         raise ValueError(f"unknown tokenizer mode {mode!r}; expected one of {MODES}")
-    trimmed = F.regexp_replace(c, WHITESPACE_CLASS + "+\\z" if mode == "whitespace" else " +\\z", "")
+    trimmed = F.rtrim(c, F.lit(" \t\n\x0b\f\r" if mode == "whitespace" else " "))
     empty = F.array().cast("array<string>")
     return (
         F.when(c == "", F.array(F.lit("")))

@@ -5,9 +5,9 @@ columnar table, so every operation is a bulk DataFrame job: the current value
 of a cell is an aggregate, an upsert is a union plus that aggregate, and a row
 lookup groups one row's current cells into a map per family.
 
-Cell winners are picked with ``max(struct(version, value))``: a hash aggregate
-with map-side partial aggregation, so a row or cell with very many versions
-never has to be sorted or held whole in one task.
+Cell winners are picked with ``max(struct(version, value))``, an aggregate with
+map-side partial results, so a cell with very many versions sends one row per
+task and is never held whole.
 """
 
 from __future__ import annotations
@@ -46,13 +46,12 @@ def keyed_rows(cells: DataFrame, keys: DataFrame, families: Sequence[str] = PERS
     """Look up rows by ``row_key``: one map of qualifier to current value per family.
 
     ``keys`` holds a ``row_key`` column; keys without cells give no row and a
-    family without cells is null. The lookup is a semi join, so only the
-    wanted rows are kept; they are then partitioned once by ``row_key``, which
-    serves the per-cell, per-family and per-row groupings without another
-    shuffle.
+    family without cells is null. Versions are first reduced to current cells on
+    the full cell key, so a row with very many versions is spread over tasks; a
+    small set of keys is broadcast and applied before that.
     """
     wanted = keys.select("row_key").where(F.col("row_key").isNotNull()).distinct()
-    cur = current_cells(cells.join(wanted, "row_key", "left_semi").repartition("row_key"))
+    cur = current_cells(cells).join(wanted, "row_key", "left_semi")
     per_family = cur.groupBy("row_key", "family").agg(
         F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("cells")
     )

@@ -69,11 +69,11 @@ def distinct_genre_ratings(genres: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Both sides are deduplicated before the join (genre rows by movie, genre
     and title; ratings by movie and rating), so repeated lines and prolific
-    raters never multiply rows that the final ``distinct`` would drop again.
+    raters never multiply rows, and the pairs are distinct as they are.
     """
     g = genres.where(F.col("movie_id").isNotNull()).select("movie_id", "genre", "title").distinct()
     r = ratings.where(F.col("movie_id").isNotNull()).select("movie_id", "rating").distinct()
-    return distinct_rows(g.join(r, "movie_id", "inner"), ["movie_id", "genre", "rating", "title"])
+    return g.join(r, "movie_id", "inner").select("movie_id", "genre", "rating", "title")
 
 
 def genre_rating_summary(genres: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def approx_distinct_word_count(lines: DataFrame, lg_config_k: int = 16) -> DataF
     estimate within 2% of the exact count with a margin of five standard
     errors; small vocabularies are counted exactly by the sketch's list mode.
     """
-    sketch = F.hll_sketch_agg("word", lg_config_k)
+    sketch = F.hll_sketch_agg(F.concat(F.lit("w"), F.col("word")), lg_config_k)  # a sketch ignores empty strings
     return tokens(lines).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("double").alias("n_unique_est"))
 
 

@@ -65,8 +65,8 @@ def run_top_sites_by_age(spark: SparkSession, members_path: str, visits_path: st
                          low: int = ops.TOP_SITES_LOW, high: int = ops.TOP_SITES_HIGH,
                          k: int = ops.TOP_SITES_K) -> DataFrame:
     """Write ``website TAB n`` lines in rank order."""
-    members = ops.parse_members(read_text_lines(spark, members_path))
-    visits = ops.parse_visits(read_text_lines(spark, visits_path))
+    members = ops.parse_members(read_text_lines(spark, members_path, line_numbers=False))
+    visits = ops.parse_visits(read_text_lines(spark, visits_path, line_numbers=False))
     out = ops.top_sites_by_age(members, visits, low, high, k)
     write_delimited(out.coalesce(1), output_path)
     return out
@@ -75,7 +75,7 @@ def run_top_sites_by_age(spark: SparkSession, members_path: str, visits_path: st
 def run_segment_user_count(spark: SparkSession, profiles_path: str, output_path: str,
                            job: str = ops.DEFAULT_JOB, gender: str = ops.COUNT_GENDER) -> DataFrame:
     """Write the count as one text line."""
-    out = ops.segment_user_count(ops.parse_profiles(read_text_lines(spark, profiles_path)), job, gender)
+    out = ops.segment_user_count(ops.parse_profiles(read_text_lines(spark, profiles_path, line_numbers=False)), job, gender)
     write_single_line(out, output_path, "%s", "n")
     return out
 
@@ -83,7 +83,7 @@ def run_segment_user_count(spark: SparkSession, profiles_path: str, output_path:
 def run_oldest_segment_user(spark: SparkSession, profiles_path: str, output_path: str,
                             job: str = ops.DEFAULT_JOB, gender: str = ops.OLDEST_GENDER) -> DataFrame:
     """Write the id as one text line (no line when nobody matches)."""
-    out = ops.oldest_segment_user(ops.parse_profiles(read_text_lines(spark, profiles_path)), job, gender)
+    out = ops.oldest_segment_user(ops.parse_profiles(read_text_lines(spark, profiles_path, line_numbers=False)), job, gender)
     write_single_line(out, output_path, "%s", "user_id")
     return out
 

@@ -30,6 +30,11 @@ def employee_table_overwrite_query(spark: SparkSession, tables_dir: str) -> Data
     return overwrite_table(spark, EMPLOYEE_TABLE, rows)
 
 
+def run_external_avro_table(spark: SparkSession, name: str, path: str, schema_url: str) -> DataFrame:
+    """Register existing Avro files as table ``name``, read in place."""
+    return external_avro_table(spark, name, path, schema_url)
+
+
 def run_employee_table_overwrite(spark: SparkSession, employee_path: str, name: str = EMPLOYEE_TABLE) -> DataFrame:
     """Replace managed table ``name`` with the rows of the CSV files under ``employee_path``."""
     return overwrite_table(spark, name, parse_employees(read_text_lines(spark, employee_path)))

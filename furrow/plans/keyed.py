@@ -8,11 +8,14 @@ each result in DuckDB SQL.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators import keyed as ops
 from furrow.operators.employees import EMPLOYEE_CELLS, parse_employees
+from furrow.sinks.text import write_single_line
 from furrow.sources.lines import read_line_table, read_text_lines
 
 # Catalog name of the keyed person table loaded from employee files.
@@ -111,6 +114,20 @@ def run_raise_salary(spark: SparkSession, cells_path: str, snapshot_path: str,
     return spark.read.parquet(snapshot_path)
 
 
+def run_keyed_rows(spark: SparkSession, cells_path: str, row_keys: Iterable[str], output_path: str) -> DataFrame:
+    """Look up rows by key and write each as one JSON line with a map per family."""
+    keys = spark.createDataFrame([(key,) for key in row_keys], "row_key string")
+    ops.keyed_rows(spark.read.parquet(cells_path), keys).write.mode("overwrite").json(output_path)
+    return spark.read.json(output_path)
+
+
+def run_keyed_row_count(spark: SparkSession, cells_path: str, output_path: str) -> DataFrame:
+    """Write the number of rows of a keyed table as one text line."""
+    out = ops.count_keyed_rows(spark.read.parquet(cells_path))
+    write_single_line(out, output_path, "%s", "n")
+    return out
+
+
 # ---- result SQL (DuckDB) ---------------------------------------------------------
 
 CURRENT_CELLS_SQL = """

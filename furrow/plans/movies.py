@@ -60,7 +60,7 @@ def top_rated_movies_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_genre_counts_by_prefix(spark: SparkSession, movies_path: str, output_path: str,
                                prefixes=ops.DEFAULT_PREFIXES) -> DataFrame:
     """Write ``genre TAB n`` lines sorted by genre."""
-    out = ops.genre_counts_by_prefix(ops.parse_movies(read_text_lines(spark, movies_path)), prefixes)
+    out = ops.genre_counts_by_prefix(ops.parse_movies(read_text_lines(spark, movies_path, line_numbers=False)), prefixes)
     write_delimited(out, output_path)
     return out
 
@@ -69,8 +69,8 @@ def run_top_rated_movies(spark: SparkSession, movies_path: str, ratings_path: st
                          genre: str = ops.TOP_GENRE, rating: int = ops.TOP_RATING, k: int = ops.TOP_K,
                          header: bool = False) -> DataFrame:
     """Write tab-separated Excel-style CSV ``MovieId, Genre, Rating, Title``, optionally with a header."""
-    genres = ops.movie_genres(ops.parse_movies(read_text_lines(spark, movies_path)))
-    ratings = ops.parse_ratings(read_text_lines(spark, ratings_path))
+    genres = ops.movie_genres(ops.parse_movies(read_text_lines(spark, movies_path, line_numbers=False)))
+    ratings = ops.parse_ratings(read_text_lines(spark, ratings_path, line_numbers=False))
     out = ops.top_rated_movies(genres, ratings, genre, rating, k)
     write_quoted_csv(out, output_path, sep="\t", header=ops.TOP_RATED_HEADER if header else None)
     return out

@@ -13,31 +13,11 @@ from pyspark.sql import functions as F
 from furrow.functions.fields import decode_path
 
 LINE_COLUMNS = ("file_name", "line_no", "line")
-# Largest number of (file, split) offset rows broadcast to number lines; beyond
-# it the offsets are joined with a shuffle instead.
-MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``, spread over the cluster's cores."""
-    return spread(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Repartition a scan narrower than the cluster so parsing uses every core.
-
-    A small table is often one Parquet row group and so one task, while its
-    parsing and tokenizing are CPU-bound. Large inputs already have more scan
-    partitions than cores and are returned unchanged, so they are never
-    shuffled for this.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < cores
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) keep the scan as planned.
-        return df
-    return df.repartition(cores) if narrow else df
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def read_text_lines(spark: SparkSession, path: str, line_numbers: bool = True) -> DataFrame:
@@ -48,11 +28,10 @@ def read_text_lines(spark: SparkSession, path: str, line_numbers: bool = True) -
     ``line_no`` is the 1-based position of the line in its file (see
     :func:`number_lines`), or null without ``line_numbers``.
     """
-    scan = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
-    raw = with_split_ids(scan)
+    raw = with_split_ids(spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path))
     if not line_numbers:
         return raw.select("file_name", F.lit(None).cast("bigint").alias("line_no"), "line")
-    return number_lines(raw, split_bound(scan))
+    return number_lines(raw)
 
 
 def with_split_ids(raw: DataFrame) -> DataFrame:
@@ -65,7 +44,7 @@ def with_split_ids(raw: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(raw: DataFrame, split_bound: int | None = None) -> DataFrame:
+def number_lines(raw: DataFrame) -> DataFrame:
     """Give each line its 1-based position in its file without funnelling a file through one task.
 
     ``raw`` holds ``file_name, split_start, row_id, line`` as made by
@@ -73,10 +52,8 @@ def number_lines(raw: DataFrame, split_bound: int | None = None) -> DataFrame:
     with increasing row ids, so each split is numbered locally; the per-split
     line counts (one small row per split) become offsets through a window over
     each file's splits, and are joined back by ``(file_name, split_start)``.
-
-    ``split_bound`` is an upper bound on the number of splits (for a file scan,
-    files plus partitions). When it is at most :data:`MAX_BROADCAST_SPLITS`
-    the offsets are broadcast, so the lines themselves are never shuffled.
+    Adaptive execution broadcasts the offsets when their measured size is small,
+    and then the lines themselves are never shuffled.
     """
     splits = raw.groupBy("file_name", "split_start").agg(
         F.min("row_id").alias("first_id"), F.count(F.lit(1)).alias("n")
@@ -90,22 +67,8 @@ def number_lines(raw: DataFrame, split_bound: int | None = None) -> DataFrame:
         "first_id",
         F.coalesce(F.sum("n").over(per_file), F.lit(0)).alias("before"),
     )
-    if split_bound is not None and split_bound <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     return raw.join(offsets, ["file_name", "split_start"]).select(
         "file_name",
         (F.col("row_id") - F.col("first_id") + F.col("before") + 1).alias("line_no"),
         "line",
     )
-
-
-def split_bound(df: DataFrame) -> int:
-    """Upper bound on the input splits of a file scan: its files plus its partitions.
-
-    Both numbers come from planning (the file listing), so no job runs.
-    """
-    try:
-        return len(df.inputFiles()) + df.rdd.getNumPartitions()
-    except Exception:
-        # Without the RDD API the bound is unknown, so the offsets are not broadcast.
-        return MAX_BROADCAST_SPLITS + 1

@@ -30,26 +30,6 @@ def test_line_numbers_survive_split_files(spark, tmp_dir):
     assert sorted(by_file["small.txt"]) == [(1, "a\r"), (2, ""), (3, "b")]
 
 
-def test_offsets_broadcast_only_under_the_bound(spark, tmp_dir, monkeypatch):
-    from furrow.sources import lines as lines_mod
-
-    folder = os.path.join(tmp_dir, "in")
-    os.makedirs(folder)
-    with open(os.path.join(folder, "a.txt"), "w") as fh:
-        fh.write("x\ny\n")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        small = read_text_lines(spark, folder)._jdf.queryExecution().executedPlan().toString()
-        monkeypatch.setattr(lines_mod, "MAX_BROADCAST_SPLITS", 0)
-        large = read_text_lines(spark, folder)._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" in small
-    assert "BroadcastHashJoin" not in large and "SortMergeJoin" in large
-
-
 def test_file_names_keep_spaces_plus_and_percent(spark, tmp_dir):
     folder = os.path.join(tmp_dir, "in", "web 01")
     os.makedirs(folder)
