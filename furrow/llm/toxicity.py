@@ -90,7 +90,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int =
         return {}
     rate = kinds[1] / (kinds[0] + kinds[1])
     expected = F.col("documents") * rate
-    surprise = (F.col("toxic") - expected) / F.sqrt(expected * (1 - rate) + 4)  # the 4 keeps rare words out
+    surprise = (F.col("toxic") - expected) / F.sqrt(expected * (1 - rate))
     words = sample.mapInArrow(_word_counts, "word string, documents long, toxic long").groupBy("word") \
         .agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic")).where("documents >= 5") \
         .withColumn("surprise", surprise).where("abs(surprise) >= 4").orderBy(F.desc(F.abs("surprise")), "word").limit(max_words)

@@ -41,7 +41,7 @@ class Codes:
         return np.packbits(signs, axis=1).view(np.uint16)
 
 
-def learn_codes(sample: np.ndarray, k: int, reach: float = 0.93) -> Codes:
+def learn_codes(sample: np.ndarray, k: int, reach: float = 0.96) -> Codes:
     """Learn rotations, and the radius within which ``reach`` of the ``k`` nearest vectors lie."""
     random = np.random.default_rng(7)
     center = sample.mean(0)
