@@ -5,13 +5,12 @@ one more time with the source's remaining fraction as its probability. The cube
 these fractions into decisions: three documents at a time, the fractions move along a direction
 that changes neither the expected words nor the expected documents, until one of them is 0 or 1.
 Documents are balanced in blocks of bounded size; the at most two undecided ones of each block
-meet again in the next round, and only the last two of a source are landed by rounding.
+meet again in the next round. Of each source a handful is left in the end, and of all ways to
+take some of these the one that comes nearest to the expected totals is chosen.
 """
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +21,8 @@ from furrow.llm.components import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents balanced together.
 BLOCK_DOCUMENTS = 5000
+#: Documents of a source that are decided together in the end, besides what the flight leaves.
+LANDED = 12
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
@@ -51,13 +52,14 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 def balance(sizes: np.ndarray, fractions: np.ndarray, draws: np.ndarray, land: bool = False) -> np.ndarray:
     """Move fractions to 0 or 1 while their count and their summed sizes stay as they are.
 
-    At most two fractions stay undecided; with ``land`` they are rounded so that the summed size
-    changes least.
+    At most two fractions stay undecided. With ``land`` none do: the last few are kept out of the
+    flight, and all ways to round them are compared by how much they change the totals.
     """
     out = fractions.astype(float)
+    kept_out = np.flatnonzero((out > 0) & (out < 1))[-LANDED:].tolist() if land else []
     size, draw = sizes.astype(float).tolist(), draws.tolist()
     trio: list[int] = []
-    for place, value in enumerate(out.tolist()):
+    for place, value in enumerate(out[:kept_out[0]].tolist() if kept_out else out.tolist()):
         if not 0 < value < 1:
             continue
         trio.append(place)
@@ -73,9 +75,11 @@ def balance(sizes: np.ndarray, fractions: np.ndarray, draws: np.ndarray, land: b
             x += step * m
             out[i] = 0.0 if x < 1e-9 else 1.0 if x > 1 - 1e-9 else x
         trio = [i for i in trio if 0 < out[i] < 1]
-    if land and trio:
-        wanted = sum(size[i] * out[i] for i in trio)
-        out[trio] = min(product((0.0, 1.0), repeat=len(trio)), key=lambda x: abs(sum(s * size[i] for s, i in zip(x, trio, strict=True)) - wanted))
+    last = trio + kept_out
+    if land and last:
+        ways = np.arange(1 << len(last))[:, None] >> np.arange(len(last)) & 1
+        change = ways - out[last]
+        out[last] = ways[np.argmin(np.abs(change @ sizes[last]) + np.abs(change.sum(1)))]
     return out
 
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in chunks of about this many bytes, which bounds a task's memory.
-CHUNKBYTE_VALUESS = 4 << 20
+CHUNK_BYTES = 4 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -28,7 +28,7 @@ _powers: dict[int, np.ndarray] = {}
 def power_table(base: int, size: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < size:
-        table = np.full(max(size, CHUNKBYTE_VALUESS + 1), base, np.uint64)
+        table = np.full(max(size, CHUNK_BYTES + 1), base, np.uint64)
         table[0] = 1
         table = _powers[base] = np.cumprod(table, dtype=np.uint64)
     return table
@@ -64,7 +64,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNKBYTE_VALUESS) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds at most ``limit`` bytes of text, or one longer text."""
     for batch in batches:
         if not batch.num_rows:

@@ -35,7 +35,11 @@ def test_balance_keeps_totals():
     sizes, fractions = random.integers(1, 1000, 500), np.full(500, 0.3)
     found = balance(sizes, fractions, random.random(500), land=True)
     assert set(found) <= {0.0, 1.0}
-    assert abs(found.sum() - 150) <= 2 and abs((sizes * found).sum() - 0.3 * sizes.sum()) <= 1000
+    assert abs(found.sum() - 150) <= 10 and abs((sizes * found).sum() - 0.3 * sizes.sum()) <= 20
+    # One very long document doesn't decide how near the total comes.
+    sizes[7] = 5000
+    found = balance(sizes, fractions, random.random(500), land=True)
+    assert abs((sizes * found).sum() - 0.3 * sizes.sum()) <= 100
     assert balance(np.full(9, 5), np.full(9, 1 / 3), random.random(9), land=True).sum() == 3
 
 
