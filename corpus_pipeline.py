@@ -32,9 +32,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; documents with no other words go."""
-    cut = remove_repeated_passages(docs).where("n_words > n_removed").select("doc_id", "kept_text")
-    return docs.drop("text", "n_chars").join(cut, "doc_id").withColumnRenamed("kept_text", "text") \
+    """Cut passages that an earlier document holds; documents with no other words go.
+
+    A document without such a passage keeps its text as it is, white space included.
+    """
+    cut = remove_repeated_passages(docs).where("n_words > n_removed") \
+        .select("doc_id", F.when(F.col("n_removed") > 0, F.col("kept_text")).alias("kept_text"))
+    return docs.join(cut, "doc_id").withColumn("text", F.coalesce("kept_text", "text")) \
         .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
