@@ -16,14 +16,10 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Character classes of the first histogram, as patterns; all other characters are the last class.
-CHARACTER_CLASSES = {
-    "lower": r"\p{Ll}",
-    "upper": r"\p{Lu}",
-    "space": r"[\x20\x09-\x0D]",
-    "digit": r"\p{Nd}",
-    "stop": r"[.,;:'\"()?-]",
-}
+#: Most characters of prose: lower-case letters and white space.
+COMMON_CHARACTERS = r"[\p{Ll}\x20\x09-\x0D]+"
+#: Rarer classes of the first histogram: upper-case letters, digits and stops.
+RARE_CLASSES = (r"\p{Lu}", r"\p{Nd}", r"[.,;:'\"()?-]")
 
 
 #: Columns that scoring adds.
@@ -32,21 +28,24 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 @dataclass(frozen=True)
 class Language:
-    """Reference of one language: shares of the character classes, and of common words among all words."""
+    """Reference of one language: shares of the character classes, and of common words among all words.
+
+    The classes are lower-case letters, white space, upper-case letters, digits, stops and all others.
+    """
 
     characters: tuple[float, ...]
     words: dict[str, float]
 
 
-#: Shares in running prose, rounded. The last character share is that of all other characters.
+#: Shares in running prose, rounded.
 LANGUAGES = {
-    "en": Language((0.785, 0.025, 0.165, 0.002, 0.022, 0.001),
+    "en": Language((0.785, 0.165, 0.025, 0.002, 0.022, 0.001),
                    {"the": 0.06, "of": 0.03, "and": 0.03, "to": 0.025, "in": 0.02, "is": 0.01, "that": 0.01, "it": 0.01, "was": 0.01, "for": 0.01}),
-    "fr": Language((0.790, 0.025, 0.160, 0.002, 0.022, 0.001),
+    "fr": Language((0.790, 0.160, 0.025, 0.002, 0.022, 0.001),
                    {"de": 0.05, "la": 0.03, "le": 0.03, "et": 0.025, "les": 0.02, "des": 0.02, "en": 0.015, "un": 0.015, "du": 0.01, "que": 0.01}),
-    "de": Language((0.790, 0.035, 0.150, 0.002, 0.022, 0.001),
+    "de": Language((0.790, 0.150, 0.035, 0.002, 0.022, 0.001),
                    {"die": 0.035, "der": 0.035, "und": 0.03, "in": 0.02, "den": 0.01, "das": 0.01, "zu": 0.01, "mit": 0.01, "ist": 0.01, "nicht": 0.01}),
-    "es": Language((0.785, 0.025, 0.165, 0.002, 0.022, 0.001),
+    "es": Language((0.785, 0.165, 0.025, 0.002, 0.022, 0.001),
                    {"de": 0.06, "la": 0.04, "que": 0.03, "el": 0.03, "en": 0.025, "y": 0.025, "los": 0.015, "se": 0.015, "del": 0.01, "las": 0.01}),
 }
 
@@ -62,15 +61,15 @@ def _divergence(counts: str, total: str, reference: list[float]) -> Column:
     return F.sqrt(F.greatest(F.aggregate(parts, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
-def _windows_by_hash(words: str, size: int = 3) -> Column:
-    """Hash and place of every window of ``size`` words of an array column, in hash order."""
-    return F.expr(f"""
-        array_sort(transform(slice({words}, 1, greatest(size({words}) - {size - 1}, 0)),
-                             (word, i) -> struct(xxhash64({", ".join(f"{words}[i + {k}]" for k in range(size))}) AS hash, i AS at)))""")
+def _window_hashes(words: str, size: int = 3) -> Column:
+    """Hash of every window of ``size`` words of an array column, in text order."""
+    following = ", ".join(f"{words}[i + {k}]" for k in range(1, size))
+    return F.expr(f"transform(slice({words}, 1, greatest(size({words}) - {size - 1}, 0)), (word, i) -> xxhash64(word, {following}))")
 
 
-def _occurrences(word: str) -> Column:
-    return F.size(F.filter("_common", lambda w: w == word))
+def _occurrences(words: list[str]) -> Column:
+    """How often each of ``words`` is among the common words of a text."""
+    return F.transform(F.array(*map(F.lit, words)), lambda word: F.size("_common") - F.size(F.array_remove("_common", word)))
 
 
 def score_quality(documents: DataFrame, languages: dict[str, Language] | None = None, min_words: int = 50,
@@ -89,25 +88,34 @@ def score_quality(documents: DataFrame, languages: dict[str, Language] | None =
     text = F.coalesce("text", F.lit(""))
     step = documents.withColumn("_words", F.regexp_extract_all(text, F.lit(f"({WORD})"), 1))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    step = step.withColumn("_lines", lines).withColumn("_windows", _windows_by_hash("_words"))
-    # A window repeats if a neighbour in hash order is equal; its places are then put in order.
+    step = step.withColumn("_lines", lines).withColumn("_hashes", _window_hashes("_words"))
+    # Most texts repeat no window. In the others a window repeats if a neighbour in hash order is
+    # equal; its places are then put in order.
+    step = step.withColumn("_windows", F.expr("""
+        CASE WHEN size(array_distinct(_hashes)) = size(_hashes) THEN array()
+             ELSE sort_array(transform(_hashes, (hash, i) -> struct(hash, i AS at))) END"""))
     step = step.withColumn("_places", F.expr("""
-        array_sort(transform(filter(_windows, (x, i) -> coalesce(x.hash = get(_windows, i - 1).hash, false)
+        sort_array(transform(filter(_windows, (x, i) -> coalesce(x.hash = get(_windows, i - 1).hash, false)
                                                         OR coalesce(x.hash = get(_windows, i + 1).hash, false)), x -> x.at))"""))
     covered = F.expr("""
         aggregate(_places, struct(0L AS n, -3 AS last), (a, p) -> struct(a.n + least(3, p - a.last) AS n, p AS last), a -> a.n)""")
     common = sorted({w for language in languages.values() for w in language.words})
+    # Without its common characters a text is short, so the other classes are counted in little time.
+    step = step.withColumns({"_rare": F.regexp_replace(text, COMMON_CHARACTERS, ""), "_characters": F.char_length(text),
+                             "_in_words": F.char_length(F.array_join("_words", ""))})
+    classes = [F.col("_in_words") - F.char_length("_rare"), F.col("_characters") - F.col("_in_words"),
+               *(F.regexp_count("_rare", F.lit(p)) for p in RARE_CLASSES)]
     step = step.select(
         *(c for c in documents.columns if c not in MEASURES),
         F.size("_words").cast("long").alias("n_words"),
-        F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        F.col("_in_words").cast("long").alias("word_chars"),
+        F.regexp_count("_rare", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         covered.cast("long").alias("n_repeat_words"),
-        F.char_length(text).alias("_characters"),
-        F.array(*(F.regexp_count(text, F.lit(p)) for p in CHARACTER_CLASSES.values())).alias("_classes"),
+        "_characters",
+        F.array(*classes).alias("_classes"),
         F.filter("_words", lambda w: w.isin(common)).alias("_common"))
-    step = step.withColumns({f"_words_{name}": F.array(*map(_occurrences, language.words)) for name, language in languages.items()})
+    step = step.withColumns({f"_words_{name}": _occurrences(list(language.words)) for name, language in languages.items()})
     characters = F.least(*(_divergence("_classes", "_characters", list(x.characters)) for x in languages.values()))
     words = F.least(*(_divergence(f"_words_{name}", "n_words", [*x.words.values(), 1 - sum(x.words.values())])
                       for name, x in languages.items()))
