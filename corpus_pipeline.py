@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.bpe import decode_ids, encode_texts
@@ -26,9 +26,17 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    first = ngram_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Rows are told apart by a hash of id and text, so that a document without an id, or with the
+    id of another one, stays. Of equal rows one stays.
+    """
+    row = F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text")
+    groups = ngram_components(docs.select(row.alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
+    first = docs.select(row.alias("row"), "doc_id").join(groups.distinct(), "row").groupBy("group") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("row"))
+    return docs.withColumn("row", row).join(first, "row", "left_semi") \
+        .withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))).where("copy = 1").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +44,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document without such a passage keeps its text as it is, white space included.
     """
-    cut = remove_repeated_passages(docs).where("n_words > n_removed") \
-        .select("doc_id", F.when(F.col("n_removed") > 0, F.col("kept_text")).alias("kept_text"))
-    return docs.join(cut, "doc_id").withColumn("text", F.coalesce("kept_text", "text")) \
+    return remove_repeated_passages(docs, carry=tuple(docs.columns)).where("n_words > n_removed") \
+        .withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))) \
         .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

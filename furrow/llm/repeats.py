@@ -9,6 +9,9 @@ anchor also occurs with other surroundings stay open for a closer look.
 
 Segments that repeat inside one chunk of texts are merged before the shuffle, so a passage
 that most documents hold reaches its task once per chunk.
+
+A row of the corpus is known by its place in the order of ids and by a hash of its text, so rows
+that share an id, or have none, keep their ranges apart. Only equal rows share their ranges.
 """
 
 from __future__ import annotations
@@ -18,16 +21,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.wordhash import BASE, power_table, mix
 
 #: What is known of a segment: its windows repeat; or some of them may, in other surroundings.
 REPEATED, OPEN = 1, 2
-RANGES = "doc_id long, start long, windows long, kind int, key long, block int, blocks int"
-_PACKED = "part long, key binary, content binary, doc_id binary, start binary, windows binary, kind binary"
-_COLUMNS = {"key": np.uint64, "content": np.uint64, "doc_id": np.int64, "start": np.int64, "windows": np.int32, "kind": np.int8}
+RANGES = "place long, tie long, start long, windows long, kind int, key long, block int, blocks int"
+_PACKED = "part long, key binary, content binary, place binary, tie binary, start binary, windows binary, kind binary"
+_COLUMNS = {"key": np.uint64, "content": np.uint64, "place": np.int64, "tie": np.int64, "start": np.int64, "windows": np.int32, "kind": np.int8}
+#: Columns that name a row of the corpus.
+ROW = ["place", "tie"]
+
+
+def identified(documents: DataFrame, *columns: Column) -> DataFrame:
+    """``text`` and ``columns`` of all rows, with the columns that name a row; rows without an id come last."""
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
+    return documents.select(place.alias("place"), F.xxhash64(F.col("doc_id").isNull(), "text").alias("tie"), "text", *columns)
 
 
 @dataclass
@@ -65,7 +76,7 @@ def segments(texts: Sequences, window: int, anchor: int) -> dict[str, np.ndarray
     """Segments of all texts: text number, start in the text, windows, anchor key and content."""
     size = len(texts.symbols)
     lengths = np.diff(texts.first)
-    empty = {"text": np.zeros(0, np.int64), **{k: np.zeros(0, t) for k, t in _COLUMNS.items() if k not in ("doc_id", "kind")}}
+    empty = {"text": np.zeros(0, np.int64), **{k: np.zeros(0, t) for k, t in _COLUMNS.items() if k not in (*ROW, "kind")}}
     if size < window or lengths.max() < window:
         return empty
     runs = texts.hash_runs(anchor)
@@ -94,10 +105,20 @@ def _same(sorted_values: np.ndarray) -> np.ndarray:
     return np.cumsum(np.append(0, sorted_values[1:] != sorted_values[:-1])[:len(sorted_values)])
 
 
+def _ordered(found: dict[str, np.ndarray], every: bool) -> dict[str, np.ndarray]:
+    """Segments by key, content and occurrence; without ``every``, those of equal rows count once."""
+    by = ["key", "content", *ROW, "start"]
+    order = np.lexsort([found[k] for k in reversed(by)])
+    found = {k: v[order] for k, v in found.items()}
+    if every or not len(order):
+        return found
+    fresh = np.append(True, np.any([found[k][1:] != found[k][:-1] for k in by], axis=0))
+    return {k: v[fresh] for k, v in found.items()}
+
+
 def pack(found: dict[str, np.ndarray], parts: int, every: bool) -> pa.RecordBatch:
     """Merge equal segments of a chunk and pack them by the part of the key space they go to."""
-    order = np.lexsort((found["start"], found["doc_id"], found["content"], found["key"]))
-    found = {k: v[order] for k, v in found.items()}
+    found = _ordered(found, every)
     group = _same(found["content"])
     first = np.append(True, group[1:] != group[:-1])[:len(group)]
     sizes = np.bincount(group) if len(group) else np.zeros(0, np.int64)
@@ -119,12 +140,12 @@ def pack(found: dict[str, np.ndarray], parts: int, every: bool) -> pa.RecordBatc
 def _resolve(every: bool, block_size: int):
     """Decide segments from all occurrences of their anchors."""
     def ranges(x: dict[str, np.ndarray], kind: int, block=None, blocks=None) -> pa.RecordBatch:
-        n = len(x["doc_id"])
+        n = len(x["key"])
         return pa.record_batch([
-            pa.array(x["doc_id"]), pa.array(x["start"]), pa.array(x["windows"].astype(np.int64)), pa.array(np.full(n, kind, np.int32)),
+            *(pa.array(x[k]) for k in ROW), pa.array(x["start"]), pa.array(x["windows"].astype(np.int64)), pa.array(np.full(n, kind, np.int32)),
             pa.array(x["key"].view(np.int64)), pa.array(np.zeros(n, np.int32) if block is None else block.astype(np.int32)),
             pa.array(np.ones(n, np.int32) if blocks is None else blocks.astype(np.int32)),
-        ], names=["doc_id", "start", "windows", "kind", "key", "block", "blocks"])
+        ], names=[*ROW, "start", "windows", "kind", "key", "block", "blocks"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[np.ndarray]] = {k: [] for k in _COLUMNS}
@@ -138,9 +159,7 @@ def _resolve(every: bool, block_size: int):
                         held[k].append(v)
         if not held["key"]:
             return
-        x = {k: np.concatenate(v) for k, v in held.items()}
-        order = np.lexsort((x["start"], x["doc_id"], x["content"], x["key"]))
-        x = {k: v[order] for k, v in x.items()}
+        x = _ordered({k: np.concatenate(v) for k, v in held.items()}, every)
         keys, contents = _same(x["key"]), _same(x["content"])
         contents = _same(contents + keys)  # equal contents always have equal keys, but for chance
         first = np.append(True, contents[1:] != contents[:-1])
@@ -162,8 +181,8 @@ def repeated_ranges(texts: DataFrame, chunk_segments: Callable[[Iterator[pa.Reco
     """Ranges of windows that repeat, and ranges that stay open.
 
     ``chunk_segments`` turns record batches of ``texts`` into segments. With ``every``, all
-    occurrences count as repeated when there are several; otherwise the first one, by
-    ``doc_id`` and start, doesn't. One segment of each content stays open if its anchor also
+    occurrences count as repeated when there are several; otherwise the first one, by row and
+    start, doesn't, and equal rows count as one. One segment of each content stays open if its anchor also
     occurs with another content; ``block_size`` bounds how many of one anchor share a block
     (0: report no open segments).
     """
@@ -179,8 +198,8 @@ def repeated_ranges(texts: DataFrame, chunk_segments: Callable[[Iterator[pa.Reco
 
 
 def gather_ranges(ranges: DataFrame) -> DataFrame:
-    """The ranges of each document as one list of (start, windows)."""
-    return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("ranges"))
+    """The ranges of each row as one list of (start, windows)."""
+    return ranges.groupBy(*ROW).agg(F.collect_list(F.struct("start", "windows")).alias("ranges"))
 
 
 def covered(size: int, ranges: list[dict] | None, window: int) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.components import materialize
-from furrow.llm.repeats import OPEN, REPEATED, Sequences, covered, gather_ranges, repeated_ranges, segments
+from furrow.llm.repeats import OPEN, REPEATED, ROW, Sequences, covered, gather_ranges, identified, repeated_ranges, segments
 from furrow.llm.wordhash import BYTE_VALUES, chunks, text_bytes
 
 #: Bytes of the anchor that brings equal strings together.
@@ -34,8 +34,8 @@ def _byte_segments(length: int):
         for batch in chunks(batches, CHUNK_BYTES):
             data, bounds = text_bytes(batch.column("text"))
             found = segments(Sequences(BYTE_VALUES[data], bounds), length, min(ANCHOR_BYTES, length))
-            found["doc_id"] = batch.column("doc_id").to_numpy()[found.pop("text")]
-            yield found
+            text = found.pop("text")
+            yield found | {k: batch.column(k).to_numpy()[text] for k in ROW}
     return run
 
 
@@ -44,15 +44,15 @@ def _pieces(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, CHUNK_BYTES):
             rows = []
-            for doc_id, text, ranges in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "ranges")), strict=True):
+            for place, tie, text, ranges in zip(*(batch.column(c).to_pylist() for c in (*ROW, "text", "ranges")), strict=True):
                 data = text.encode()
-                rows += [(r["key"], r["block"], r["blocks"], doc_id, r["start"], data[r["start"]:r["start"] + r["windows"] + length - 1])
+                rows += [(r["key"], r["block"], r["blocks"], place, tie, r["start"], data[r["start"]:r["start"] + r["windows"] + length - 1])
                          for r in ranges]
-            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             for at in range(0, len(rows), 5000):
                 columns = zip(*rows[at:at + 5000], strict=True)
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                      names=["key", "block", "blocks", "doc_id", "start", "piece"])
+                                      names=["key", "block", "blocks", *ROW, "start", "piece"])
     return run
 
 
@@ -133,30 +133,30 @@ class SuffixArray:
         return self.places[np.isin(run, run[first])], theirs
 
 
-def _array_of(pieces: list[tuple[int, int, bytes]], length: int) -> tuple[SuffixArray, np.ndarray]:
-    sizes = np.array([len(p[2]) for p in pieces])
+def _array_of(pieces: list[tuple[int, int, int, bytes]], length: int) -> tuple[SuffixArray, np.ndarray]:
+    sizes = np.array([len(p[-1]) for p in pieces])
     first = np.cumsum(sizes) - sizes
     windows = sizes - length + 1
     places = np.repeat(first, windows) + np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-    return SuffixArray(b"".join(p[2] for p in pieces), places, length), first
+    return SuffixArray(b"".join(p[-1] for p in pieces), places, length), first
 
 
-def _found(pieces: list[tuple[int, int, bytes]], first: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+def _found(pieces: list[tuple[int, int, int, bytes]], first: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     places = np.unique(places)
     piece = np.searchsorted(first, places, side="right") - 1
     cut = np.append(True, (np.diff(places) != 1) | (np.diff(piece) != 0))[:len(places)]
     starts = np.flatnonzero(cut)
     own = piece[starts]
-    doc_id, start = (np.array([p[k] for p in pieces], np.int64) for k in (0, 1))
-    return pa.record_batch([pa.array(doc_id[own]), pa.array(start[own] + places[starts] - first[own]),
-                            pa.array(np.diff(np.append(starts, len(places))))], names=["doc_id", "start", "windows"])
+    place, tie, start = (np.array([p[k] for p in pieces], np.int64) for k in range(3))
+    return pa.record_batch([pa.array(place[own]), pa.array(tie[own]), pa.array(start[own] + places[starts] - first[own]),
+                            pa.array(np.diff(np.append(starts, len(places))))], names=[*ROW, "start", "windows"])
 
 
 def _shard_repeats(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, size = None, 0
-        low: list[tuple[int, int, bytes]] = []
-        high: list[tuple[int, int, bytes]] = []
+        low: list[tuple[int, int, int, bytes]] = []
+        high: list[tuple[int, int, int, bytes]] = []
 
         def results() -> Iterator[pa.RecordBatch]:
             if low and high:
@@ -169,15 +169,15 @@ def _shard_repeats(length: int):
                 yield _found(low, first, array.repeats())
 
         for batch in batches:
-            for key, block, one, two, doc_id, start, piece in zip(*(batch.column(c).to_pylist() for c in (
-                    "key", "block", "low", "high", "doc_id", "start", "piece")), strict=True):
+            for key, block, one, two, place, tie, start, piece in zip(*(batch.column(c).to_pylist() for c in (
+                    "key", "block", "low", "high", *ROW, "start", "piece")), strict=True):
                 across = one != two
                 # Small anchors share an array; two different shards of one anchor are matched alone.
                 if cell != (key, one, two) and (size > CHUNK_BYTES // 2 or across or high):
                     yield from results()
                     low, high, size = [], [], 0
                 cell = key, one, two
-                (high if across and block == two else low).append((doc_id, start, piece))
+                (high if across and block == two else low).append((place, tie, start, piece))
                 size += len(piece)
         yield from results()
     return run
@@ -205,24 +205,24 @@ def remove_repeated_strings(documents: DataFrame, length: int = 400) -> DataFram
     """Cut every byte that lies in a string of ``length`` bytes which occurs anywhere else.
 
     All occurrences go, the first one included; strings never cross documents, may overlap, and
-    are judged on the given texts. ``documents`` needs ``doc_id`` (long, unique) and ``text``,
-    taken as UTF-8; a null text is empty, rows without a ``doc_id`` are left out, other columns
-    are ignored. ``length`` is 8 or more. Returns ``doc_id``, ``n_bytes``, ``n_removed``,
-    ``n_spans`` (removed runs) and ``kept``, the remaining bytes, which may cut a character.
+    are judged on the given texts. ``documents`` needs ``doc_id`` (long, may be null or repeat)
+    and ``text``, taken as UTF-8; a null text is empty, other columns are ignored. Every row
+    counts as a document of its own and gives one row. ``length`` is 8 or more. Returns
+    ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the remaining
+    bytes, which may cut a character.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
-    ranges = materialize(repeated_ranges(texts, _byte_segments(length), every=True, block_size=SHARD_PIECES))
-    still = ranges.where(F.col("kind") == OPEN).groupBy("doc_id") \
+    ranges = materialize(repeated_ranges(identified(documents), _byte_segments(length), every=True, block_size=SHARD_PIECES))
+    still = ranges.where(F.col("kind") == OPEN).groupBy(*ROW) \
         .agg(F.collect_list(F.struct("start", "windows", "key", "block", "blocks")).alias("ranges"))
-    by_document = texts.repartition(parts, "doc_id")
-    pieces = by_document.join(still, "doc_id") \
-        .mapInArrow(_pieces(length), "key long, block int, blocks int, doc_id long, start long, piece binary") \
+    by_row = identified(documents, F.col("doc_id").cast("long").alias("doc_id")).repartition(parts, *ROW)
+    pieces = by_row.join(still, ROW) \
+        .mapInArrow(_pieces(length), "key long, block int, blocks int, place long, tie long, start long, piece binary") \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .select("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                "block", "doc_id", "start", "piece")
+                "block", *ROW, "start", "piece")
     deep = pieces.repartition(parts, "key", "low", "high").sortWithinPartitions("key", "low", "high") \
-        .mapInArrow(_shard_repeats(length), "doc_id long, start long, windows long")
-    repeated = ranges.where(F.col("kind") == REPEATED).select("doc_id", "start", "windows").union(deep)
-    return by_document.join(gather_ranges(repeated), "doc_id", "left") \
+        .mapInArrow(_shard_repeats(length), "place long, tie long, start long, windows long")
+    repeated = ranges.where(F.col("kind") == REPEATED).select(*ROW, "start", "windows").union(deep)
+    return by_row.join(gather_ranges(repeated), ROW, "left") \
         .mapInArrow(_cut_bytes(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from furrow.llm import ngram_join, suffix_dedup
 from furrow.llm.bpe import decode_ids, encode_texts
 from furrow.llm.components import connected_components
@@ -131,6 +132,21 @@ def test_repeated_strings_all_go(documents, texts, monkeypatch, shard):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
+def test_rows_that_share_an_id_or_have_none_stay_apart(spark):
+    long, other, third = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
+    rows = [(1, long), (1, long), (1, other), (2, "x " + other), (None, third), (None, "y " + long), (None, third), (3, "short"), (3, "short")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'s' AS source", "1L AS n_chars", "1 AS copy").repartition(3)
+    found = sorted(((r.doc_id or 9, r.n_words, r.n_removed, r.kept_text) for r in remove_repeated_passages(table).collect()))
+    assert found == sorted([(1, 30, 0, long), (1, 30, 30, ""), (1, 30, 0, other), (2, 31, 30, "x"), (9, 30, 0, third), (9, 31, 30, "y"), (9, 30, 30, ""),
+                            (3, 1, 0, "short"), (3, 1, 0, "short")])
+    found = sorted((r.doc_id or 9, bytes(r.kept).decode()) for r in remove_repeated_strings(table, 60).collect())
+    assert found == sorted([(1, ""), (1, ""), (1, ""), (2, "x "), (9, ""), (9, "y "), (9, ""), (3, "short"), (3, "short")])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "")
+    expected = [(1, long), (1, other), (3, "short"), (9, third)]
+    assert sorted((r.doc_id or 9, r.text) for r in kept.collect()) == expected
+    assert sorted((r.doc_id or 9, r.text) for r in corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()) == expected
+
+
 def test_bpe_equals_whole_text_encoding(spark, documents, texts):
     from tokenizers import Tokenizer
 
