@@ -2,8 +2,9 @@
 
 Rules name a host with all its subdomains and a path prefix. URLs that a rule decides are the
 labelled examples from which gradient-boosted trees learn lexical features: length, path depth,
-digit ratio, character entropy, number of parameters and how often URLs with the same host
-suffix are blocked. The trees decide where no rule fits.
+digit ratio, character entropy, number of parameters and how many URLs share the host suffix.
+The trees decide where no rule fits. The suffix feature knows no verdicts: a rule for one path
+of a host says nothing about its other paths.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark.sql import functions as F
 from furrow.llm.components import materialize
 
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "suffix_blocked"]
+FEATURES = ["length", "depth", "digit_ratio", "entropy", "parameters", "suffix_urls"]
+#: Host labels of the suffix whose URLs are counted.
+SUFFIX_LABELS = 3
 
 
 def _rule_for(rules: dict[str, str]) -> Column:
@@ -58,7 +61,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], max_labelled: int = 50_0
     parsed = pages.select("page_id", url.alias("url"), F.translate(F.regexp_extract(url, PARTS, 1), upper, upper.lower()).alias("host"),
                           F.regexp_extract(url, PARTS, 2).alias("path"))
     ruled = parsed.withColumn("rule", _rule_for(rules)) \
-        .withColumn("suffix", F.regexp_extract("host", r"([^.]*)$", 1))
+        .withColumn("suffix", F.substring_index("host", ".", -SUFFIX_LABELS))
     blocking = [rule for rule, verdict in rules.items() if verdict == "block"]
     ruled = ruled.withColumn("label", F.when(F.col("rule").isNotNull(), F.col("rule").isin(blocking).cast("double")))
     ruled = materialize(ruled.select("*", *(c.alias(k) for k, c in _lexical(F.col("url")).items())).drop("url"))
@@ -66,10 +69,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], max_labelled: int = 50_0
     verdict = F.when(F.col("label") == 1, "block").when(F.col("label") == 0, "allow")
     if len(known) < 2:
         return ruled.select("page_id", "host", "path", "rule", F.coalesce(verdict, F.lit("allow")).alias("verdict"))
-    overall = known[1.0] / sum(known.values())
-    suffixes = ruled.where("label IS NOT NULL").groupBy("suffix") \
-        .agg(((F.sum("label") + 10 * overall) / (F.count("*") + 10)).alias("suffix_blocked"))
-    rows = ruled.join(suffixes, "suffix", "left").withColumn("suffix_blocked", F.coalesce("suffix_blocked", F.lit(overall)))
+    rows = ruled.join(ruled.groupBy("suffix").agg(F.count("*").cast("double").alias("suffix_urls")), "suffix")
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     share = min(1.0, max_labelled / sum(known.values()))
     sample = rows.where(F.col("label").isNotNull() & (F.pmod(F.xxhash64("page_id", "host", "path"), F.lit(1 << 20)) < share * (1 << 20)))

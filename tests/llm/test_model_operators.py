@@ -102,3 +102,12 @@ def test_url_rules_and_learned_verdicts(spark):
     assert found[6][2:] == ("example.com/de/", "block") and found[7][2:] == ("org/fr/", "allow") and found[8][2] is None
     assert {v[3] for v in found.values()} == {"allow", "block"}
     assert judge_urls(table.limit(0), rules).count() == 0
+
+
+def test_a_blocked_path_does_not_block_the_host(spark):
+    urls = [f"http://{'abc'[i % 3]}{i % 7}.example.{'com' if i % 2 else 'org'}/{('de', 'fr', 'en')[i // 2 % 3]}/{i * 7919 % 10_000}" for i in range(1200)]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = judge_urls(table, {"example.com/de/": "block", "org/fr/": "allow"}).toPandas()
+    free = found[found["rule"].isna()]
+    blocked = free.groupby(free.host.str.endswith(".com")).verdict.apply(lambda v: (v == "block").mean())
+    assert blocked[True] < 0.9 and abs(blocked[True] - blocked[False]) < 0.5
