@@ -25,6 +25,16 @@ BLOCK_DOCUMENTS = 5000
 LANDED = 12
 
 
+def _row() -> Column:
+    """Hash of what the mix knows of a row; equal rows share it."""
+    return F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("source").isNull(), "source", "text")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Number the rows that share a hash from 1 on."""
+    return rows.withColumn("_copy", F.row_number().over(Window.partitionBy("_row").orderBy("_row")))
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
     """Words to take from each source.
 
@@ -85,7 +95,7 @@ def balance(sizes: np.ndarray, fractions: np.ndarray, draws: np.ndarray, land: b
 
 def _flight(units: DataFrame, block: Column, land: bool) -> DataFrame:
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["draw", "doc_id"], ignore_index=True)
+        rows = rows.sort_values(["draw", "_row", "_copy"], ignore_index=True)
         rows["fraction"] = balance(rows["size"].to_numpy(), rows["fraction"].to_numpy(), rows["draw"].to_numpy(), land)
         return rows.drop(columns="block")
 
@@ -95,39 +105,44 @@ def _flight(units: DataFrame, block: Column, land: bool) -> DataFrame:
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2) -> DataFrame:
     """How often a mix takes each document so that every source comes near its target.
 
-    A document's size is its number of words (null text: 0). ``documents`` needs ``doc_id``
-    (unique), ``text`` and ``source`` (null is a source of its own); other columns are ignored.
-    Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies``, at
-    most ``most`` rounded up. Documents without words are never taken. Equal inputs give equal
+    A document's size is its number of words (null text: 0). ``documents`` needs ``doc_id``,
+    ``text`` and ``source`` (null is a source of its own); other columns are ignored. Every row
+    counts as a document of its own, also if its ``doc_id`` is null or repeats. Returns
+    ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``copies``, at most ``most``
+    rounded up, and ``row``, by which ``take_copies`` finds the document. Documents without words are never taken. Equal inputs give equal
     mixes.
     """
-    sizes = materialize(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source",
-                                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
+    words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sizes = materialize(_numbered(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "source", words.alias("size"), _row().alias("_row"))))
     targets = materialize(source_targets(sizes, weights, share, most))
     times = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     planned = sizes.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))) \
-        .select("s.doc_id", "s.source", "s.size", "source_size", "target", times.alias("times")) \
+        .select("_row", "_copy", "s.doc_id", "s.source", "s.size", "source_size", "target", times.alias("times")) \
         .withColumn("whole", F.floor("times")).withColumn("fraction", F.col("times") - F.col("whole"))
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    units = planned.where("fraction > 0").select("doc_id", "source", F.col("size"), "fraction", draw.alias("draw"))
+    draw = F.pmod(F.xxhash64("_row", "_copy"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    units = planned.where("fraction > 0").select("_row", "_copy", "source", "size", "fraction", draw.alias("draw"))
     largest = sizes.groupBy("source").count().agg(F.max("count")).first()[0] or 0
     decided = None
     blocks = largest // BLOCK_DOCUMENTS
     while blocks:
-        moved = materialize(_flight(units, F.pmod(F.xxhash64("draw", "doc_id"), F.lit(blocks)), land=False))
+        moved = materialize(_flight(units, F.pmod(F.xxhash64("draw", "_row", "_copy"), F.lit(blocks)), land=False))
         done = moved.where("fraction IN (0, 1)")
         decided = done if decided is None else decided.union(done)
         units = moved.where("fraction NOT IN (0, 1)")
         blocks = 2 * blocks // BLOCK_DOCUMENTS
     landed = _flight(units, F.lit(0), land=True)
     decided = landed if decided is None else decided.union(landed)
-    return planned.join(decided.select("doc_id", F.col("fraction").alias("more")), "doc_id", "left") \
+    return planned.join(decided.select("_row", "_copy", F.col("fraction").alias("more")), ["_row", "_copy"], "left") \
         .select("doc_id", "source", "size", "source_size", "target",
-                (F.col("whole") + F.coalesce("more", F.lit(0.0))).cast("int").alias("copies"))
+                (F.col("whole") + F.coalesce("more", F.lit(0.0))).cast("int").alias("copies"), F.col("_row").alias("row"))
 
 
 def take_copies(documents: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mixed documents, each row repeated as often as the mix takes it."""
-    copies = mix.where("copies > 0").select(F.col("doc_id").alias("mixed_id"), "copies")
-    return documents.join(copies, F.col("doc_id") == F.col("mixed_id")) \
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*documents.columns)
+    """The mixed documents, each row repeated as often as the mix takes it.
+
+    Rows that are equal to the mix share out what it takes of them.
+    """
+    taken = mix.groupBy(F.col("row").alias("_row")).agg(F.sum("copies").alias("_taken"), F.count("*").alias("_rows")).where("_taken > 0")
+    return _numbered(documents.withColumn("_row", _row())).join(taken, "_row") \
+        .withColumn("_times", F.expr("_taken div _rows + int(_copy <= _taken % _rows)")).where("_times > 0") \
+        .withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int")))).select(*documents.columns)

@@ -58,6 +58,19 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mix_sources(table.limit(0)).count() == 0
 
 
+def test_mix_counts_repeated_rows_one_by_one(spark):
+    rows = [(i // 3 if i % 5 else None, "w " * (1 + i // 3 % 40), "ab"[i // 3 % 2]) for i in range(900)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    mix = mix_sources(table)
+    found = mix.toPandas()
+    assert len(found) == len(rows)
+    found["taken"] = found["size"] * found["copies"]
+    mixed = take_copies(table, mix).selectExpr("source", "size(split(trim(text), ' ')) AS size").toPandas().groupby("source")["size"].sum()
+    for name, source in found.groupby("source"):
+        assert source["size"].sum() == sum(len(t.split()) for _, t, s in rows if s == name) == source.source_size.iloc[0]
+        assert abs(source.taken.sum() - source.target.iloc[0]) <= 40 and mixed[name] == source.taken.sum()
+
+
 def test_index_finds_every_code_in_the_radius():
     random = np.random.default_rng(4)
     codes = random.integers(0, 1 << 16, (3000, 4), dtype=np.uint16)
