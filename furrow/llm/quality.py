@@ -20,6 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 COMMON_CHARACTERS = r"[\p{Ll}\x20\x09-\x0D]+"
 #: Rarer classes of the first histogram: upper-case letters, digits and stops.
 RARE_CLASSES = (r"\p{Lu}", r"\p{Nd}", r"[.,;:'\"()?-]")
+#: Characters at the ends of a word that don't belong to it.
+PUNCTUATION = ".,;:!?'\"()[]-–—…«»„“”‘’¡¿"
 
 
 #: Columns that scoring adds.
@@ -74,15 +76,16 @@ def _occurrences(words: list[str]) -> Column:
 
 def score_quality(documents: DataFrame, languages: dict[str, Language] | None = None, min_words: int = 50,
                   max_repeated: float = 0.5, max_character_distance: float = 0.2, max_word_distance: float = 0.26,
-                  min_histogram_words: int = 100) -> DataFrame:
+                  word_noise: float = 2.8) -> DataFrame:
     """Add counts, distances and verdict to every document.
 
     ``documents`` needs ``text``; all its columns are kept, and those added replace columns of
     the same name: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``character_distance``, ``word_distance``, ``base_failed`` and ``kept``.
     A null text has no words and fails the base rules, as any text under ``min_words`` does.
-    Histograms of common words say little about short texts, so they only count from
-    ``min_histogram_words`` on.
+    Common words count in any case and next to punctuation. In a short text their shares vary by
+    chance, so the square of the allowed word distance grows by ``word_noise`` divided by the
+    number of words. Texts without any common word are still rejected from about 100 words on.
     """
     languages = languages or LANGUAGES
     text = F.coalesce("text", F.lit(""))
@@ -114,7 +117,7 @@ def score_quality(documents: DataFrame, languages: dict[str, Language] | None =
         covered.cast("long").alias("n_repeat_words"),
         "_characters",
         F.array(*classes).alias("_classes"),
-        F.filter("_words", lambda w: w.isin(common)).alias("_common"))
+        F.filter(F.transform("_words", lambda w: F.lower(F.btrim(w, F.lit(PUNCTUATION)))), lambda w: w.isin(common)).alias("_common"))
     step = step.withColumns({f"_words_{name}": _occurrences(list(language.words)) for name, language in languages.items()})
     characters = F.least(*(_divergence("_classes", "_characters", list(x.characters)) for x in languages.values()))
     words = F.least(*(_divergence(f"_words_{name}", "n_words", [*x.words.values(), 1 - sum(x.words.values())])
@@ -122,7 +125,7 @@ def score_quality(documents: DataFrame, languages: dict[str, Language] | None =
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     step = step.withColumns({"character_distance": characters, "word_distance": words, "base_failed": failed})
     kept = ~F.col("base_failed") & (F.col("character_distance") <= max_character_distance) \
-        & ((F.col("n_words") < min_histogram_words) | (F.col("word_distance") <= max_word_distance))
+        & (F.col("word_distance") <= F.sqrt(max_word_distance ** 2 + word_noise / F.greatest("n_words", F.lit(1))))
     # Unfolding one row keeps later filters on the measures from computing them a second time.
     return step.select(*(c for c in documents.columns if c not in MEASURES),
                        F.inline(F.array(F.struct(*MEASURES[:-1], kept.alias("kept")))))

@@ -14,7 +14,7 @@ from furrow.llm import ngram_join, suffix_dedup
 from furrow.llm.bpe import decode_ids, encode_texts
 from furrow.llm.components import connected_components
 from furrow.llm.ngram_join import ngram_components
-from furrow.llm.quality import score_quality
+from furrow.llm.quality import LANGUAGES, score_quality
 from furrow.llm.sharding import shard_documents
 from furrow.llm.substring_dedup import remove_repeated_passages
 from furrow.llm.suffix_dedup import remove_repeated_strings
@@ -177,6 +177,16 @@ def test_quality_counts_and_verdicts(spark):
     assert found[6].base_failed and not found[5].base_failed
 
 
+def test_common_words_count_with_capitals_and_punctuation(spark):
+    # Invented text with the common words of Spanish, all of them capitalized and followed by a comma.
+    common = [w.capitalize() + "," for w, share in LANGUAGES["es"].words.items() for _ in range(round(120 * share))]
+    rare = ["".join("aeioumnrst"[int(d)] for d in str(i * 7919 + 10_000)) for i in range(120 - len(common))]
+    rows = [(1, " ".join(np.random.default_rng(6).permutation(common + rare).tolist())), (2, " ".join(rare + [w[::-1] for w in rare[:40]]))]
+    found = {r.doc_id: r for r in score_quality(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found[1].kept and found[1].word_distance < 0.1
+    assert not found[2].kept and not found[2].base_failed
+
+
 def test_shards_are_as_even_as_whole_groups_allow(documents, texts):
     rows = shard_documents(documents.where("length(text) < 2000 OR text IS NULL"), 4).collect()
     groups, slots, sizes = {}, {}, Counter()
