@@ -1,4 +1,4 @@
-"""Access log jobs: entries, rejects, the status and client reports.
+"""Access log jobs: entries, rejects, the status and client reports, visits and page flow.
 
 ``*_query(spark, tables_dir)`` runs a job over ``access_lines``; ``run_*``
 runs it over a folder of log files and writes its outputs, replacing earlier
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from furrow.operators import visits
 from furrow.operators import weblogs as ops
 from furrow.sinks.text import write_tuple_text
 from furrow.sources.lines import read_line_table, read_text_lines
@@ -44,6 +45,14 @@ def access_log_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.access_log_report(ops.parse_access_log(_lines(spark, tables_dir)))
 
 
+def visitor_sessions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.visitor_sessions(ops.parse_access_log(_lines(spark, tables_dir)))
+
+
+def page_flow_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.page_flow(ops.parse_access_log(_lines(spark, tables_dir)))
+
+
 # ---- jobs over folders of log files ---------------------------------------------------
 
 
@@ -102,6 +111,22 @@ def run_access_log_rejects(spark: SparkSession, input_path: str, table_path: str
     return spark.read.parquet(table_path)
 
 
+def run_visitor_sessions(spark: SparkSession, input_path: str, output_path: str,
+                         pause_minutes: int = visits.PAUSE_MINUTES) -> DataFrame:
+    """Write the visits found in a folder of log files as a Parquet table."""
+    entries = ops.parse_access_log(read_text_lines(spark, input_path))
+    visits.visitor_sessions(entries, pause_minutes).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
+def run_page_flow(spark: SparkSession, input_path: str, output_path: str,
+                  pause_minutes: int = visits.PAUSE_MINUTES) -> DataFrame:
+    """Write where visitors go from each page as a Parquet table."""
+    entries = ops.parse_access_log(read_text_lines(spark, input_path))
+    visits.page_flow(entries, pause_minutes).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 # ---- result SQL (DuckDB) ---------------------------------------------------------
 # RE2's \s leaves out the vertical tab, so the classes are spelled out.
 
@@ -153,3 +178,34 @@ SELECT 'clients' AS report, host AS key, n FROM ({FREQUENT_CLIENTS_SQL})
 STATUS_BY_DAY_SQL = f"""
 SELECT log_date, status, count(*) AS n FROM ({ACCESS_LOG_ENTRIES_SQL}) GROUP BY log_date, status
 """
+
+# Requests with their time in UTC, in the order of their host.
+REQUESTS_SQL = f"""
+SELECT *, strptime(substring(date_time, 1, length(date_time) - 6), '%d/%b/%Y:%H:%M:%S')
+          - to_minutes(CAST(CAST(date_time[-5] || '1' AS INTEGER)
+                            * (CAST(date_time[-4:-3] AS INTEGER) * 60 + CAST(date_time[-2:] AS INTEGER)) AS INTEGER)) AS utc
+FROM ({ACCESS_LOG_ENTRIES_SQL}) WHERE log_date IS NOT NULL
+"""
+
+SESSION_REQUESTS_SQL = f"""
+SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY host ORDER BY utc, file_name, line_no) AS session FROM (
+  SELECT *, coalesce(utc - lag(utc) OVER (PARTITION BY host ORDER BY utc, file_name, line_no) > INTERVAL 30 MINUTE, true) AS starts
+  FROM ({REQUESTS_SQL})
+)
+"""
+
+VISITOR_SESSIONS_SQL = f"""
+SELECT host, min(utc) AS started_at, max(utc) AS ended_at, count(*) AS n_requests,
+       CAST(coalesce(sum(content_size), 0) AS BIGINT) AS n_bytes,
+       arg_min(endpoint, (utc, file_name, line_no)) AS entry_page, arg_max(endpoint, (utc, file_name, line_no)) AS exit_page
+FROM ({SESSION_REQUESTS_SQL}) GROUP BY host, session
+"""
+
+PAGE_FLOW_SQL = f"""
+SELECT page, next_page, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY page) AS share
+FROM (
+  SELECT string_split(endpoint, '?')[1] AS page,
+         string_split(lead(endpoint) OVER (PARTITION BY host, session ORDER BY utc, file_name, line_no), '?')[1] AS next_page
+  FROM ({SESSION_REQUESTS_SQL})
+) GROUP BY page, next_page
+"""
