@@ -9,7 +9,7 @@ from __future__ import annotations
 import inspect
 import sys
 
-from furrow.plans import audience, catalog, ingestion, keyed, movies, text, weather, weblogs
+from furrow.plans import audience, catalog, ingestion, keyed, movies, ratings, search, text, weather, weblogs
 from furrow.session import build_session
 
 JOBS = {
@@ -31,19 +31,35 @@ JOBS = {
     "station-readings-avro": weather.run_station_readings_avro,
     "hottest-reading-per-year": weather.run_hottest_reading_per_year,
     "station-sort": weather.run_station_sort,
+    "climate-anomaly-series": weather.run_climate_anomaly_series,
+    "suspect-readings": weather.run_suspect_readings,
     "top-sites-by-age": audience.run_top_sites_by_age,
     "segment-user-count": audience.run_segment_user_count,
     "oldest-segment-user": audience.run_oldest_segment_user,
     "genre-counts-by-prefix": movies.run_genre_counts_by_prefix,
     "top-rated-movies": movies.run_top_rated_movies,
+    "clean-ratings": ratings.run_clean_ratings,
+    "movie-recommender": ratings.run_movie_recommender,
+    "predict-ratings": ratings.run_predict_ratings,
+    "similar-movies": ratings.run_similar_movies,
+    "segment-genre-taste": ratings.run_segment_genre_taste,
+    "best-movies-by-genre": ratings.run_best_movies_by_genre,
+    "search-index": search.run_search_index,
+    "search": search.run_search,
+    "file-keywords": search.run_file_keywords,
+    "set-phrases": search.run_set_phrases,
     "access-log-report": weblogs.run_access_log_report,
     "access-log-entries": weblogs.run_access_log_entries,
     "access-log-rejects": weblogs.run_access_log_rejects,
+    "visitor-sessions": weblogs.run_visitor_sessions,
+    "page-flow": weblogs.run_page_flow,
     "keyed-table-load": keyed.run_keyed_table_load,
     "keyed-rows": keyed.run_keyed_rows,
     "keyed-row-count": keyed.run_keyed_row_count,
     "upsert-cells": keyed.run_upsert_cells,
     "raise-salary": keyed.run_raise_salary,
+    "row-history": keyed.run_row_history,
+    "department-payroll": catalog.run_department_payroll,
     "employee-table-overwrite": catalog.run_employee_table_overwrite,
     "employee-external-table": catalog.run_employee_external_table,
     "external-avro-table": catalog.run_external_avro_table,

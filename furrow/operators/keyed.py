@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CELL_KEY = ("row_key", "family", "qualifier")
@@ -60,6 +60,39 @@ def keyed_rows(cells: DataFrame, keys: DataFrame, families: Sequence[str] = PERS
     )
 
 
+def row_history(cells: DataFrame, families: Sequence[str] = PERSON_FAMILIES) -> DataFrame:
+    """``row_key, valid_from, valid_to`` and one map per family: every state of every row.
+
+    A row changes at each version found among its cells. A cell's value holds from the change at
+    which it was written up to the one that replaces it, so it is carried into exactly the states
+    between the two, and no state is compared with any other. The last state has no ``valid_to``;
+    a family without cells so far is null.
+    """
+    values = (
+        cells.where(F.col("family").isin(*families))
+        .groupBy(*CELL_KEY, "version")
+        .agg(F.max("value").alias("value"))
+    )
+    of_row = Window.partitionBy("row_key").orderBy("version")
+    of_cell = Window.partitionBy(*CELL_KEY).orderBy("version")
+    changes = values.withColumn("change", F.dense_rank().over(of_row))
+    last = changes.groupBy("row_key").agg(F.max("change").alias("last_change"))
+    held = (
+        changes.withColumn("replaced", F.lead("change").over(of_cell))
+        .join(last, "row_key")
+        .withColumn("state", F.explode(F.sequence("change", F.coalesce(F.col("replaced") - 1, F.col("last_change")))))
+    )
+
+    def family_map(family: str) -> Column:
+        entries = F.collect_list(F.when(F.col("family") == family, F.struct("qualifier", "value")))
+        return F.when(F.size(entries) > 0, F.map_from_entries(entries)).alias(family)
+
+    # The newest cell of a state is the one whose version began it.
+    states = held.groupBy("row_key", "state").agg(F.max("version").alias("valid_from"), *map(family_map, families))
+    next_state = Window.partitionBy("row_key").orderBy("state")
+    return states.select("row_key", "valid_from", F.lead("valid_from").over(next_state).alias("valid_to"), *families)
+
+
 def get_cells(cells: DataFrame, keys: DataFrame, family: str | None = None,
               qualifier: str | None = None) -> DataFrame:
     """Current cells of the rows in ``keys``, optionally of one family and one qualifier.

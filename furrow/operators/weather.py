@@ -19,7 +19,7 @@ sums are exact and means do not depend on how the input is split.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.fields import strip_cr
@@ -30,6 +30,11 @@ ACCEPTED_QUALITY = ("0", "1", "4", "5", "9")
 MISSING_TENTHS = 9999
 # Years before this bound go to the first output of the routed yearly mean.
 ROUTING_BOUND = 1930
+# First and last year of the period that defines what is normal.
+NORMAL_YEARS = (1961, 1990)
+# Defaults of the search for suspect readings: readings that a station's calendar month needs, and
+# the distance from its median, in median distances, beyond which a reading is an outlier.
+MIN_MONTH_READINGS, OUTLIER_SPREADS = 20, 5.0
 
 READING_COLUMNS = (
     "file_name", "line_no", "station_id", "observed_at", "year", "tenths", "quality",
@@ -224,6 +229,95 @@ def station_yearly_mean(readings: DataFrame) -> DataFrame:
     )
 
 
+def _station_months(readings: DataFrame) -> DataFrame:
+    """Valid readings whose station and time are known, with their calendar month."""
+    return (
+        valid_readings(readings)
+        .where(F.col("station_id").isNotNull() & F.col("observed_at").isNotNull())
+        .withColumns({"year": F.year("observed_at"), "month": F.month("observed_at")})
+    )
+
+
+def monthly_means(readings: DataFrame) -> DataFrame:
+    """``station_id, year, month, avg_temp``: mean in degrees of every station month over valid readings."""
+    return (
+        _station_months(readings)
+        .groupBy("station_id", "year", "month")
+        .agg(F.sum("tenths").alias("s"), F.count(F.lit(1)).alias("n"))
+        .select("station_id", "year", "month", _mean(F.col("s"), F.col("n")))
+    )
+
+
+def monthly_normals(monthly: DataFrame, first_year: int = NORMAL_YEARS[0], last_year: int = NORMAL_YEARS[1]) -> DataFrame:
+    """``station_id, month, normal``: mean of a calendar month's means from ``first_year`` to ``last_year``."""
+    return (
+        monthly.where(F.col("year").between(first_year, last_year))
+        .groupBy("station_id", "month")
+        .agg(F.avg("avg_temp").alias("normal"))
+    )
+
+
+def climate_anomalies(monthly: DataFrame, normals: DataFrame) -> DataFrame:
+    """``year, anomaly, n_months, n_stations``: how far a year's station months were from their normals.
+
+    Every station month weighs the same, however many readings it has. The stations of a year are
+    counted from one row per station and year.
+    """
+    return (
+        monthly.join(normals, ["station_id", "month"])
+        .groupBy("year", "station_id")
+        .agg(F.sum(F.col("avg_temp") - F.col("normal")).alias("total"), F.count(F.lit(1)).alias("months"))
+        .groupBy("year")
+        .agg(F.sum("total").alias("total"), F.sum("months").alias("n_months"), F.count(F.lit(1)).alias("n_stations"))
+        .select("year", (F.col("total") / F.col("n_months")).alias("anomaly"), "n_months", "n_stations")
+    )
+
+
+def _medians(counts: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """Median of ``value`` per group from counts ``n`` of distinct values; two middle ones are averaged."""
+    up_to = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum("n").over(Window.partitionBy(*keys))
+    placed = counts.withColumns({"upto": F.sum("n").over(up_to), "total": total})
+    holds_middle = (2 * F.col("upto") >= F.col("total")) & (2 * (F.col("upto") - F.col("n")) <= F.col("total"))
+    return placed.where(holds_middle).groupBy(*keys).agg(F.avg(value).alias(name), F.first("total").alias("total"))
+
+
+def suspect_readings(readings: DataFrame, min_readings: int = MIN_MONTH_READINGS,
+                     spreads: float = OUTLIER_SPREADS) -> DataFrame:
+    """Valid readings far from normal for their station and month, or contradicting each other.
+
+    ``typical`` is the median of ``tenths`` of the station's calendar month over all years, and
+    ``spread`` the median distance from it. ``is_outlier`` marks readings more than ``spreads``
+    spreads away, in months with at least ``min_readings``; ``is_conflict`` those for which another
+    reading of the same station and time differs. Medians are taken from counts per distinct
+    temperature, of which there are few thousand, so a station with very many readings is never
+    gathered.
+    """
+    valid = _station_months(readings).drop("year", "quality")
+    month = ["station_id", "month"]
+    counts = valid.groupBy(*month, "tenths").agg(F.count(F.lit(1)).alias("n"))
+    typical = _medians(counts, month, "tenths", "typical")
+    away = counts.join(typical, month).groupBy(*month, F.abs(F.col("tenths") - F.col("typical")).alias("away")).agg(
+        F.sum("n").alias("n")
+    )
+    spread = _medians(away, month, "away", "spread")
+    conflicts = (
+        valid.groupBy("station_id", "observed_at")
+        .agg((F.min("tenths") < F.max("tenths")).alias("is_conflict"))
+        .where("is_conflict")
+    )
+    distance = F.abs(F.col("tenths") - F.col("typical"))
+    return (
+        valid.join(typical, month)
+        .join(spread.drop("total"), month)
+        .join(conflicts, ["station_id", "observed_at"], "left")
+        .withColumns({"is_outlier": (F.col("total") >= min_readings) & (distance > spreads * F.col("spread")),
+                      "is_conflict": F.coalesce("is_conflict", F.lit(False))})
+        .where(F.col("is_outlier") | F.col("is_conflict"))
+        .select("file_name", "line_no", "station_id", "observed_at", "tenths", "typical", "spread", "is_outlier", "is_conflict")
+    )
+
+
 def station_sort(readings: DataFrame) -> DataFrame:
     """Every parsed reading as ``station_id, temperature, year`` in station order, hottest first."""
     return (

@@ -11,7 +11,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators import weather
-from furrow.operators.employees import parse_employees
+from furrow.operators.employees import department_payroll, parse_employees
 from furrow.plans.weather import bundled_schema
 from furrow.session import scratch_path
 from furrow.sinks.avro import write_avro_records
@@ -30,6 +30,17 @@ def employee_table_overwrite_query(spark: SparkSession, tables_dir: str) -> Data
     return overwrite_table(spark, EMPLOYEE_TABLE, rows)
 
 
+def department_payroll_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return department_payroll(parse_employees(read_line_table(spark, tables_dir, "employee_lines"), keep_position=True))
+
+
+def run_department_payroll(spark: SparkSession, employee_path: str, output_path: str) -> DataFrame:
+    """Write head count and salaries per department of a folder of employee files as a Parquet table."""
+    employees = parse_employees(read_text_lines(spark, employee_path), keep_position=True)
+    department_payroll(employees).write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def run_external_avro_table(spark: SparkSession, name: str, path: str, schema_url: str) -> DataFrame:
     """Register existing Avro files as table ``name``, read in place."""
     return external_avro_table(spark, name, path, schema_url)
@@ -67,3 +78,32 @@ def external_avro_weather_table_query(spark: SparkSession, tables_dir: str) -> D
     folder = scratch_path(spark, "station-readings-avro")
     schema_path = write_station_readings_with_schema(spark, readings, folder)
     return external_avro_table(spark, WEATHER_AVRO_TABLE, folder, schema_path)
+
+
+# ---- result SQL (DuckDB) ---------------------------------------------------------
+
+_DEPARTMENT, _SALARY = [
+    f"CASE WHEN starts_with(f[{i}], '\"') AND ends_with(f[{i}], '\"') AND length(f[{i}]) >= 2 "
+    f"THEN replace(substring(f[{i}], 2, length(f[{i}]) - 2), '\"\"', '\"') ELSE f[{i}] END" for i in (5, 7)
+]
+
+DEPARTMENT_PAYROLL_SQL = f"""
+WITH lines AS (
+  SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS s FROM employee_lines WHERE line_no > 1
+),
+employees AS (
+  SELECT trim({_DEPARTMENT}, ' ') AS department, regexp_replace({_SALARY}, '[$, ]', '', 'g') AS money
+  FROM (SELECT *, regexp_extract_all(',' || s, ',("(?:[^"]|"")*"|[^,]*)', 1) AS f FROM lines WHERE s <> '')
+  WHERE f[1] NOT IN ('', '""')
+  QUALIFY row_number() OVER (PARTITION BY trim(f[1], '"') ORDER BY file_name DESC, line_no DESC) = 1
+),
+paid AS (
+  SELECT department, CASE WHEN regexp_full_match(money, '[0-9]{{1,9}}([.][0-9]{{1,2}})?')
+                          THEN CAST(money AS DECIMAL(11, 2)) END AS salary
+  FROM employees WHERE department <> ''
+)
+SELECT department, count(*) AS n_employees, count(salary) AS n_salaried,
+       CAST(sum(salary) AS DECIMAL(20, 2)) AS total_salary, CAST(max(salary) AS DECIMAL(20, 2)) AS top_salary,
+       median(CAST(salary AS DOUBLE)) AS median_salary
+FROM paid GROUP BY department
+"""

@@ -56,6 +56,10 @@ def keyed_row_count_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.count_keyed_rows(_cells(spark, tables_dir))
 
 
+def row_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.row_history(_cells(spark, tables_dir).unionByName(_changes(spark, tables_dir)))
+
+
 def keyed_table_load_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recreate the person table from the employee files and return its cells."""
     employees = parse_employees(read_line_table(spark, tables_dir, "employee_lines"), keep_position=True)
@@ -128,6 +132,14 @@ def run_keyed_row_count(spark: SparkSession, cells_path: str, output_path: str)
     return out
 
 
+def run_row_history(spark: SparkSession, cells_path: str, changes_path: str, output_path: str) -> DataFrame:
+    """Write every past and present state of the rows of two Parquet cell tables as a Parquet table."""
+    cells = spark.read.parquet(cells_path).select(*ops.CELL_COLUMNS)
+    out = ops.row_history(cells.unionByName(spark.read.parquet(changes_path).select(*ops.CELL_COLUMNS)))
+    out.write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 # ---- result SQL (DuckDB) ---------------------------------------------------------
 
 CURRENT_CELLS_SQL = """
@@ -176,3 +188,20 @@ SELECT c.row_key, c.family, c.qualifier,
        THEN (SELECT v FROM v) ELSE c.version END AS version
 FROM cur c LEFT JOIN targets t ON c.row_key = t.row_key
 """
+
+ROW_HISTORY_SQL = """
+WITH cells AS (
+  SELECT row_key, family, qualifier, version, max(value) AS value
+  FROM (SELECT * FROM person_cells UNION ALL SELECT * FROM cell_changes)
+  WHERE family IN ('personal_details', 'prof_details') GROUP BY row_key, family, qualifier, version
+),
+changes AS (SELECT DISTINCT row_key, version AS valid_from FROM cells),
+held AS (
+  SELECT row_key, valid_from, family, qualifier, arg_max(value, version) AS value
+  FROM changes JOIN cells USING (row_key) WHERE version <= valid_from GROUP BY row_key, valid_from, family, qualifier
+)
+SELECT row_key, valid_from, lead(valid_from) OVER (PARTITION BY row_key ORDER BY valid_from) AS valid_to,
+       map_from_entries(list((qualifier, value)) FILTER (WHERE family = 'personal_details')) AS personal_details,
+       map_from_entries(list((qualifier, value)) FILTER (WHERE family = 'prof_details')) AS prof_details
+FROM held GROUP BY row_key, valid_from
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators import weather as ops
+from furrow.session import scratch_path
 from furrow.sinks.avro import load_schema, write_avro_records
 from furrow.sinks.text import write_delimited, write_sharded_sorted
 from furrow.sources.lines import read_line_table, read_text_lines
@@ -94,6 +95,25 @@ def station_sort_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- jobs over folders of record files -----------------------------------------------
 
 
+def climate_series(spark: SparkSession, readings: DataFrame, folder: str, first_year: int, last_year: int) -> DataFrame:
+    """Write the monthly means and the normals of every station under ``folder``; return the yearly anomalies.
+
+    The readings are scanned once: normals and anomalies come from the table of monthly means.
+    """
+    ops.monthly_means(readings).write.mode("overwrite").parquet(f"{folder}/monthly_means")
+    monthly = spark.read.parquet(f"{folder}/monthly_means")
+    ops.monthly_normals(monthly, first_year, last_year).write.mode("overwrite").parquet(f"{folder}/normals")
+    return ops.climate_anomalies(monthly, spark.read.parquet(f"{folder}/normals"))
+
+
+def climate_anomaly_series_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return climate_series(spark, _readings(spark, tables_dir), scratch_path(spark, "climate"), *ops.NORMAL_YEARS)
+
+
+def suspect_readings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.suspect_readings(_readings(spark, tables_dir))
+
+
 def read_readings(spark: SparkSession, input_path: str, line_numbers: bool = False) -> DataFrame:
     """Parse every record file under ``input_path``."""
     return ops.parse_weather(read_text_lines(spark, input_path, line_numbers=line_numbers))
@@ -173,6 +193,21 @@ def run_hottest_reading_per_year(spark: SparkSession, input_path: str, output_pa
     return out
 
 
+def run_climate_anomaly_series(spark: SparkSession, input_path: str, output_path: str,
+                               first_year: int = ops.NORMAL_YEARS[0], last_year: int = ops.NORMAL_YEARS[1]) -> DataFrame:
+    """Write the tables ``monthly_means``, ``normals`` and ``anomalies`` into a folder."""
+    anomalies = climate_series(spark, read_readings(spark, input_path), output_path, first_year, last_year)
+    anomalies.write.mode("overwrite").parquet(f"{output_path}/anomalies")
+    return spark.read.parquet(f"{output_path}/anomalies")
+
+
+def run_suspect_readings(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Write the readings that are probably wrong, with their file and line, as a Parquet table."""
+    suspects = ops.suspect_readings(read_readings(spark, input_path, line_numbers=True))
+    suspects.write.mode("overwrite").parquet(output_path)
+    return spark.read.parquet(output_path)
+
+
 def run_station_sort(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """Write ``station_id temperature year`` lines in station order, hottest first."""
     out = ops.station_sort(read_readings(spark, input_path))
@@ -281,3 +316,37 @@ SELECT station_id, year, CAST(sum(tenths) AS DOUBLE) / (10.0 * count(*)) AS avg_
 FROM ({WEATHER_READINGS_SQL}) WHERE is_valid AND station_id IS NOT NULL AND year IS NOT NULL
 GROUP BY station_id, year
 """
+
+CLIMATE_ANOMALY_SERIES_SQL = f"""
+WITH monthly AS (
+  SELECT station_id, CAST(year(observed_at) AS INTEGER) AS year, month(observed_at) AS month, avg(tenths) / 10 AS mean
+  FROM ({VALID_READINGS_SQL}) WHERE station_id IS NOT NULL AND observed_at IS NOT NULL GROUP BY ALL
+),
+normals AS (
+  SELECT station_id, month, avg(mean) AS normal FROM monthly WHERE year BETWEEN 1961 AND 1990 GROUP BY ALL
+)
+SELECT year, avg(mean - normal) AS anomaly, count(*) AS n_months, count(DISTINCT station_id) AS n_stations
+FROM monthly JOIN normals USING (station_id, month) GROUP BY year
+"""
+
+SUSPECT_READINGS_SQL = f"""
+WITH readings AS (
+  SELECT *, month(observed_at) AS month FROM ({VALID_READINGS_SQL})
+  WHERE station_id IS NOT NULL AND observed_at IS NOT NULL
+),
+typical AS (
+  SELECT station_id, month, count(*) AS n, median(CAST(tenths AS DOUBLE)) AS typical FROM readings GROUP BY ALL
+),
+spread AS (
+  SELECT station_id, month, median(abs(tenths - typical)) AS spread
+  FROM readings JOIN typical USING (station_id, month) GROUP BY ALL
+),
+judged AS (
+  SELECT *, n >= 20 AND abs(tenths - typical) > 5 * spread AS is_outlier,
+         min(tenths) OVER same_time < max(tenths) OVER same_time AS is_conflict
+  FROM readings JOIN typical USING (station_id, month) JOIN spread USING (station_id, month)
+  WINDOW same_time AS (PARTITION BY station_id, observed_at)
+)
+SELECT file_name, line_no, station_id, observed_at, tenths, typical, spread, is_outlier, is_conflict
+FROM judged WHERE is_outlier OR is_conflict
+"""

@@ -8,10 +8,13 @@ import json
 import math
 import os
 
+import numpy as np
 import pandas as pd
 
 
 def _norm_value(v):
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
     if v is None:
         return None
     if isinstance(v, float):

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
+import re
+from decimal import Decimal
+from statistics import median
 
 from conftest import lines_df
 from furrow.operators import weather
-from furrow.operators.employees import parse_employees
+from furrow.operators.employees import department_payroll, parse_employees
 from furrow.plans import catalog
 from furrow.sources.catalog import drop_external_csv_table, external_avro_table, external_csv_table, overwrite_table
 from helpers import collect
@@ -63,3 +67,29 @@ def test_external_avro_table_with_schema_among_files(spark, tmp_dir):
     assert any(n.endswith(".avro") for n in os.listdir(folder))
     assert collect(external_avro_table(spark, "readings_ext", folder, schema_path)) == [
         ("011990-99999", -5, 2018), ("011990-99999", 30, 2018)]
+
+
+def test_department_payroll_against_plain_python(spark):
+    pick = random.Random(6)
+    lines = ["Employee ID,Name,City,Title,Department,Employment,Annual Salary,Hourly Rate"]
+    want = {}
+    for i in range(600):
+        key, department = f"E{pick.randint(1, 400)}", pick.choice(("FIRE", " FIRE ", "POLICE", "fire", "", "HOURLY"))
+        salary = pick.choice((f"${pick.randint(30, 60)},{pick.randint(0, 999):03d}.{pick.randint(0, 99):02d}", "$50,000", "", "n/a", "$1.234", "-5"))
+        salary = "" if department == "HOURLY" else salary
+        lines.append(f'{key},"DOE,  J",,T,{department},F,"{salary}",')
+        want[key] = (department.strip(" "), salary)
+    lines += ["E900,short,row", ",nobody,,T,FIRE,F,$1.00,", ""]
+    per_department = {}
+    for department, salary in want.values():
+        if department:
+            per_department.setdefault(department, []).append(salary)
+    expected = []
+    for department, salaries in per_department.items():
+        digits = [re.sub("[$, ]", "", s) for s in salaries]
+        paid = [Decimal(d) for d in digits if re.fullmatch(r"[0-9]{1,9}(\.[0-9]{1,2})?", d)]
+        figures = (sum(paid), max(paid), float(median(paid))) if paid else (None, None, None)
+        expected.append((department, len(salaries), len(paid), *figures))
+    employees = parse_employees(lines_df(spark, lines), keep_position=True)
+    assert collect(department_payroll(employees)) == sorted(expected, key=repr)
+    assert {r[0] for r in expected} == {"FIRE", "POLICE", "fire", "HOURLY"}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from conftest import lines_df
@@ -113,3 +115,28 @@ def test_keyed_table_load_later_line_wins(spark):
     }
     assert spark.table("people_test").select("version").distinct().count() == 1
     assert [c[1] for c in EMPLOYEE_CELLS] == ["personal_details"] * 2 + ["prof_details"] * 2
+
+
+def test_row_history_is_every_state_in_turn(spark):
+    pick = random.Random(4)
+    families = ("personal_details", "prof_details", "other")
+    cells = [(f"r{pick.randint(1, 6)}", pick.choice(families), pick.choice(("Name", "City", "city")), f"v{i % 50}", pick.randint(1, 25))
+             for i in range(400)]
+    cells += [("only other", "other", "Name", "x", 1), ("one", "prof_details", "Salary", "", 7), *cells[:20]]
+    want = []
+    for key in {c[0] for c in cells}:
+        own = sorted((version, value, family, qualifier) for k, family, qualifier, value, version in cells
+                     if k == key and family != "other")
+        versions = sorted({c[0] for c in own})
+        for version, following in zip(versions, [*versions[1:], None]):
+            state = {family: {q: value for v, value, f, q in own if f == family and v <= version} or None
+                     for family in families[:2]}
+            want.append((key, version, following, state["personal_details"], state["prof_details"]))
+    frame = spark.createDataFrame(cells, "row_key string, family string, qualifier string, value string, version bigint")
+    got = [tuple(r) for r in ops.row_history(frame).collect()]
+    assert len(got) > 80 and sorted(got, key=str) == sorted(want, key=str)
+
+    last = {(r.row_key, family, q): value for r in ops.row_history(frame).where("valid_to IS NULL").collect()
+            for family in families[:2] for q, value in (r[family] or {}).items()}
+    current = ops.upsert_cells(frame.limit(200), frame).where("family <> 'other'").collect()
+    assert last == {(r.row_key, r.family, r.qualifier): r.value for r in current}
