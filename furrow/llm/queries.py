@@ -1,7 +1,7 @@
 """The corpus operators bound to a folder of tables.
 
 Each function takes the session and the folder that holds ``documents.parquet``,
-``labels.parquet``, ``pages.parquet`` and ``embeddings.parquet``, applies one operator to the
+``labels.parquet``, ``pages.parquet``, ``embeddings.parquet`` and ``benchmark.parquet``, applies one operator to the
 whole table and returns one row per document, page or result with digests of large values.
 """
 
@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.bpe import decode_ids, encode_texts
+from furrow.llm.centroids import cluster_vectors
+from furrow.llm.lexical_search import search_documents
 from furrow.llm.mixing import mix_sources
 from furrow.llm.ngram_join import ngram_components
+from furrow.llm.personal_data import find_personal_data, span_text
 from furrow.llm.quality import score_quality
 from furrow.llm.sharding import shard_documents
 from furrow.llm.substring_dedup import remove_repeated_passages
@@ -100,3 +103,22 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document, in eight shards of nearly equal bytes."""
     return shard_documents(_table(spark, tables_dir, "documents"), 8) \
         .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of e-mail addresses, IP addresses, card and phone numbers in every document, and where they are."""
+    return find_personal_data(_table(spark, tables_dir, "documents")) \
+        .select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2(span_text("formed"), 256).alias("base_sha256"),
+                span_text("spans").alias("spans"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that have most in common with each benchmark item."""
+    return search_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every vector, with the distances within clusters."""
+    digits = F.concat_ws(",", F.col("centroid").cast("array<string>"))
+    return cluster_vectors(_table(spark, tables_dir, "embeddings")) \
+        .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(digits, 256).alias("centroid_sha256"))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in chunks of about this many bytes, which bounds a task's memory.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -79,12 +79,15 @@ def chunks(batches: Iterator[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
         yield batch.slice(start)
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of every text; ``lower`` folds A-Z first."""
+def split_words(texts: pa.Array, lower: bool = False, separator: np.ndarray = _SPACE) -> Words:
+    """Find and hash the words of every text; ``lower`` folds A-Z first.
+
+    ``separator`` marks the byte values that end a word, white space unless given.
+    """
     data, bounds = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~separator[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before = np.zeros(len(data) + 1, bool)
