@@ -3,7 +3,8 @@
 Queries are points of word counts and documents are points of word scores, so a document's score
 for a query is a product of two vectors without negative numbers. Both sides are arranged in
 trees whose nodes hold the largest coordinate of everything below. The product of two nodes is
-therefore at least as high as every score between them. A pair of nodes is dropped, with all
+therefore at least as high as every score between them. Points are arranged by an axis along which
+the words of the queries differ, such as their language. A pair of nodes is dropped, with all
 documents and queries below it, when this bound can't reach the weakest score on the result lists
 of these queries. What is left at the bottom is scored exactly.
 
@@ -65,13 +66,30 @@ def _node_maxima(node: np.ndarray, word: np.ndarray, value: np.ndarray, words: i
     return cell // words, cell % words, np.maximum.reduceat(value[order], starts) if len(starts) else value[:0]
 
 
-def _similar_order(count: int, row: np.ndarray, word: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """Rank of every point when those with the same leading word stand together."""
-    order = np.lexsort((-value, row))
-    leading = np.full(count, -1)
-    leading[row[order[::-1]]] = word[order[::-1]]
+def _means(count: int, at: np.ndarray, value: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    total = np.bincount(at, weight, count)
+    return np.bincount(at, value * weight, count) / np.maximum(total, 1e-9)
+
+
+def _word_axis(queries: int, words: int, query: np.ndarray, word: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A number for every word, close together for words that occur in the same queries.
+
+    Queries take the mean of their words and words that of their queries, in turn. What all have in
+    common is taken out each time, so that the axis is left along which they differ most.
+    """
+    axis = np.random.default_rng(0).standard_normal(words)
+    weight = count.astype(float)
+    for _ in range(30):
+        axis = _means(words, word, _means(queries, query, axis[word], weight)[query], weight)
+        axis = axis - np.average(axis, weights=np.bincount(word, weight, words))
+        axis = axis / max(np.abs(axis).max(), 1e-9)
+    return axis
+
+
+def _ranks(count: int, row: np.ndarray, word: np.ndarray, value: np.ndarray, axis: np.ndarray) -> np.ndarray:
+    """Place of every point along the axis of words."""
     rank = np.empty(count, np.int64)
-    rank[np.argsort(leading, kind="stable")] = np.arange(count)
+    rank[np.argsort(_means(count, row, axis[word], value.astype(float)), kind="stable")] = np.arange(count)
     return rank
 
 
@@ -81,6 +99,7 @@ class QueryTree:
 
     ids: list
     vocabulary: np.ndarray
+    axis: np.ndarray
     order: np.ndarray
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -88,14 +107,15 @@ class QueryTree:
     def build(cls, ids: list, texts: pa.Array) -> QueryTree:
         vocabulary = np.unique(split_words(texts, lower=True, separator=_SEPARATOR).hashes)
         _, query, word, count = document_words(texts, vocabulary)
-        rank = _similar_order(len(ids), query, word, count)
+        axis = _word_axis(len(ids), len(vocabulary), query, word, count) if len(word) else np.zeros(0)
+        rank = _ranks(len(ids), query, word, count, axis)
         node, levels = rank[query], []
         for _ in range(LEVELS):
             node, own, most = _node_maxima(node, word, count, len(vocabulary)) if len(word) else (node, word, count)
             by_word = np.argsort(own, kind="stable")
             levels.append((np.searchsorted(own[by_word], np.arange(len(vocabulary) + 1)), node[by_word], most[by_word]))
             node, word, count = node // FANOUT, own, most
-        return cls(ids, vocabulary, np.argsort(rank), levels)
+        return cls(ids, vocabulary, axis, np.argsort(rank), levels)
 
     def nodes(self, level: int) -> int:
         return -(-len(self.ids) // FANOUT ** level)
@@ -123,7 +143,7 @@ def find_pairs(tree: QueryTree, documents: int, row: np.ndarray, word: np.ndarra
 
     ``row``, ``word`` and ``value`` give the documents' word scores; ``weakest`` is in tree order.
     """
-    rank = _similar_order(documents, row, word, value)
+    rank = _ranks(documents, row, word, value, tree.axis)
     levels, node = [], rank[row]
     for _ in range(LEVELS):
         node, word, value = _node_maxima(node, word, value, len(tree.vocabulary))
