@@ -8,12 +8,17 @@ Two documents link when their sets of word shingles have a Jaccard similarity of
    Linked sets therefore agree on the whole content of some group, and classes that share no
    group content never meet. Groups holding most shingles come first, since a frequent
    passage rarely fills one alone.
-3. Classes connected through shared groups form clusters. A cluster is cut into blocks that
-   are compared pair by pair of blocks, so no task holds a whole large cluster.
-4. Within a pair of blocks every document is a point of group counts in an R-tree. The sum of
-   the smaller coordinates of two points bounds the overlap of their sets; a box is skipped
-   when even its upper corner can't reach the overlap that a link needs.
+3. Classes connected through shared groups form clusters. A small cluster is compared by one
+   task. A large one is cut into blocks, and each block is first compared with a few pivots of
+   the cluster. In a group of near copies that links nearly all of them, and what is connected
+   isn't compared again, so texts and links grow in proportion to the group.
+4. Within a task every document is a point of group counts in an R-tree. The sum of the smaller
+   coordinates of two points bounds the overlap of their sets; a box is skipped when even its
+   upper corner can't reach the overlap that a link needs.
 5. Surviving pairs are verified on the shingles, unless they are connected already.
+6. Steps 3 to 5 are repeated for clusters in which unconnected classes are left, with the
+   smallest connected parts as pivots. Clusters that are still large after some rounds hold
+   different texts with much in common; they are compared pair by pair of blocks.
 """
 
 from __future__ import annotations
@@ -22,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.llm.components import connected_components, materialize
@@ -33,8 +38,12 @@ SHINGLE_WORDS = 5
 DIMENSIONS = 64
 #: Children of a tree node.
 FANOUT = 32
-#: Documents in a block of a large cluster.
-BLOCK_DOCUMENTS = 1000
+#: Shingles in a block of a large cluster, eight bytes each.
+BLOCK_SHINGLES = 200_000
+#: Documents of a large cluster that all others are compared with in a round.
+PIVOTS = 16
+#: Rounds with pivots before blocks are compared pair by pair.
+PIVOT_ROUNDS = 3
 
 _ODD = np.uint64(0xA0761D6478BD642F)
 
@@ -120,43 +129,36 @@ def _class_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                               names=["doc_id", "n_shingles", "class"])
 
 
-def _key_batches(parts: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            values, first = shingle_sets(batch.column("text"))
-            classes = set_classes(values, first)
-            keys, owner = meeting_keys(values, first)
-            once = np.zeros(len(classes), bool)
-            once[np.unique(classes, return_index=True)[1]] = True
-            keys, owner = keys[once[owner]], owner[once[owner]]
-            part = (keys >> np.uint64(20)) % np.uint64(parts)
-            order = np.lexsort((owner, part))
-            keys, owner, part = keys[order], classes[owner[order]], part[order].astype(np.int64)
-            cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
-            pieces = list(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True))
-            yield pa.record_batch([
-                pa.array(part[cuts[:-1]]),
-                pa.array([keys[a:b].tobytes() for a, b in pieces], pa.binary()),
-                pa.array([owner[a:b].tobytes() for a, b in pieces], pa.binary()),
-            ], names=["part", "keys", "classes"])
-    return run
+def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in chunks(batches):
+        values, first = shingle_sets(batch.column("text"))
+        classes = set_classes(values, first)
+        keys, owner = meeting_keys(values, first)
+        once = np.zeros(len(classes), bool)
+        once[np.unique(classes, return_index=True)[1]] = True
+        keys, owner = keys[once[owner]], owner[once[owner]]
+        yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(classes[owner])], names=["key", "class"])
 
 
 def _shared_key_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    keys, classes = [], []
+    """From rows sorted by key and class, an edge from the first class of a key to each other one.
+
+    Only the last key and its first class are kept from one batch to the next.
+    """
+    key = lowest = None
     for batch in batches:
-        keys += [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("keys")]
-        classes += [np.frombuffer(x.as_buffer(), np.int64) for x in batch.column("classes")]
-    if not keys:
-        return
-    keys, classes = np.concatenate(keys), np.concatenate(classes)
-    order = np.lexsort((classes, keys))
-    keys, classes = keys[order], classes[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
-    lowest = np.repeat(classes[starts], np.diff(np.append(starts, len(keys))))
-    linked = lowest != classes
-    edges = np.unique(np.stack([lowest[linked], classes[linked]]), axis=1)
-    yield pa.record_batch([pa.array(edges[0]), pa.array(edges[1])], names=["a", "b"])
+        if not batch.num_rows:
+            continue
+        keys, classes = (batch.column(c).to_numpy() for c in ("key", "class"))
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        first = classes[starts]
+        if keys[0] == key:
+            first[0] = lowest
+        key, lowest = keys[-1], first[-1]
+        first = np.repeat(first, np.diff(np.append(starts, len(keys))))
+        linked = first != classes
+        edges = np.unique(np.stack([first[linked], classes[linked]]), axis=1)
+        yield pa.record_batch([pa.array(edges[0]), pa.array(edges[1])], names=["a", "b"])
 
 
 class CountTree:
@@ -199,10 +201,12 @@ class CountTree:
         return self.order[nodes]
 
 
-def link_forest(sets: list[np.ndarray], right: np.ndarray | None = None) -> list[tuple[int, int]]:
+def link_forest(sets: list[np.ndarray], right: np.ndarray | None = None,
+                parts: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all linked sets, without links inside what is connected already.
 
     With ``right``, a mask of the sets of the second block, only pairs across are compared.
+    ``parts`` numbers what is connected from the start.
     """
     sizes = np.array([len(x) for x in sets])
     points = np.stack([np.bincount((x >> np.uint64(40)).astype(np.int64) % DIMENSIONS, minlength=DIMENSIONS) for x in sets])
@@ -211,7 +215,7 @@ def link_forest(sets: list[np.ndarray], right: np.ndarray | None = None) -> list
     if not len(left):
         return []
     tree = CountTree(points[left], sizes[left])
-    part, links = np.arange(len(sets)), []
+    part, links = np.arange(len(sets)) if parts is None else parts.copy(), []
     for i in asking:
         near = left[tree.search(points[i], sizes[i])]
         near = near[part[near] != part[i]]
@@ -228,29 +232,98 @@ def link_forest(sets: list[np.ndarray], right: np.ndarray | None = None) -> list
 
 
 def _verified_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cell, sets, classes, right = None, [], [], []
+    cell, sets, classes, parts, right = None, [], [], [], []
 
     def links() -> pa.RecordBatch:
-        across = np.array(right) if cell is not None and cell[1] != cell[2] else None
-        found = link_forest(sets, across) if len(sets) > 1 else []
+        across = np.array(right) if cell[1] != cell[2] else None
+        found = link_forest(sets, across, np.array(parts))
         return pa.record_batch([pa.array([classes[i] for i, _ in found], pa.int64()),
                                 pa.array([classes[j] for _, j in found], pa.int64())], names=["a", "b"])
 
     for batch in chunks(batches):
         values, first = shingle_sets(batch.column("text"))
-        rows = zip(*(batch.column(c).to_pylist() for c in ("cluster", "low", "high", "class", "block")), strict=True)
-        for k, (cluster, low, high, own, block) in enumerate(rows):
+        columns = (batch.column(c).to_pylist() for c in ("cluster", "low", "high", "class", "part", "block"))
+        for k, (cluster, low, high, own, part, block) in enumerate(zip(*columns, strict=True)):
             if (cluster, low, high) != cell:
                 if len(sets) > 1:
                     yield links()
-                cell, sets, classes, right = (cluster, low, high), [], [], []
+                cell, sets, classes, parts, right = (cluster, low, high), [], [], [], []
             sets.append(values[first[k]:first[k + 1]].copy())
             classes.append(own)
+            parts.append(part)
             right.append(block == high)
     if len(sets) > 1:
         yield links()
 
 
+def _cells(members: DataFrame, pivots: int) -> DataFrame:
+    """Place the classes of every cluster in the cells in which they are compared.
+
+    ``members`` has ``class``, ``cluster``, ``part`` and ``n_shingles``. Cell ``low, high`` compares two
+    blocks with each other, or one with itself if both are equal. Pivots are block -1. Adds ``large``,
+    whether the cluster needs several blocks, and ``pivot``.
+    """
+    sizes = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    placed = members.join(sizes, "cluster").withColumn("large", F.col("blocks") > 1)
+    # The smallest parts come first: they are what a large part has yet to be compared with.
+    of_part = placed.where("large").groupBy("cluster", "part").agg(F.count(F.lit(1)).alias("part_size"))
+    smallest = Window.partitionBy("cluster").orderBy("part_size", "class")
+    chosen = placed.where("large").join(of_part, ["cluster", "part"]).withColumn("place", F.row_number().over(smallest)) \
+        .where(F.col("place") <= pivots).select("class", F.lit(True).alias("pivot"))
+    own = F.when(F.col("pivot"), -1).otherwise(F.pmod(F.xxhash64("class"), "blocks").cast("int"))
+    others = F.when(F.col("pivot") | F.lit(pivots == 0) & F.col("large"), F.sequence(F.lit(-1 if pivots else 0), F.col("blocks") - 1)) \
+        .when(F.col("large"), F.array(F.lit(-1))).otherwise(F.array(F.lit(0)))
+    return placed.join(chosen, "class", "left").withColumn("pivot", F.coalesce("pivot", F.lit(False))) \
+        .withColumn("block", own).withColumn("other", F.explode(others)) \
+        .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "class", "part",
+                "block", "doc_id", "large", "pivot")
+
+
+def _unsettled(edges: DataFrame, parts: DataFrame) -> DataFrame:
+    """The edges of those first classes whose classes aren't all in one part yet."""
+    def part(end: str) -> DataFrame:
+        return parts.select(F.col("class").alias(end), F.col("part").alias(f"part_{end}"))
+
+    placed = edges.join(part("a"), "a", "left").join(part("b"), "b", "left") \
+        .select("a", F.coalesce("part_a", "a").alias("from"), F.coalesce("part_b", "b").alias("to"))
+    open_ends = placed.where(F.col("from") != F.col("to")).select("a").distinct()
+    return edges.join(open_ends, "a", "left_semi")
+
+
+def _link_classes(texts: DataFrame, classes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``class, part`` of all classes with a verified link; ``edges`` connect those that may have one.
+
+    ``classes`` has ``class``, ``doc_id`` of one document with the set, and ``n_shingles``.
+    """
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links, joined, compared = None, None, None
+    for number in range(PIVOT_ROUNDS + 1):
+        members = connected_components(edges).select(F.col("node").alias("class"), F.col("component").alias("cluster")).join(classes, "class")
+        if joined is None:
+            members = members.withColumn("part", F.col("class"))
+        else:  # pivots have been compared with all others
+            members = members.join(compared, "class", "left_anti").join(joined, "class", "left") \
+                .withColumn("part", F.coalesce("part", "class"))
+        cells = materialize(_cells(members, PIVOTS if number < PIVOT_ROUNDS else 0))
+        found = texts.join(cells, "doc_id").repartition(parts, "cluster", "low", "high") \
+            .sortWithinPartitions("cluster", "low", "high").mapInArrow(_verified_links, "a long, b long")
+        links = materialize(found if links is None else links.unionByName(found))
+        joined = connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("part"))
+        large = cells.where("large").select("class", "doc_id", "pivot").distinct()
+        if number == PIVOT_ROUNDS or large.isEmpty():
+            return joined
+        pivots = large.where("pivot").select("class")
+        compared = pivots if compared is None else compared.unionByName(pivots)
+        # Both ends of an edge are in one cluster; its first class may have been a pivot before.
+        left = edges.join(large.select(F.col("class").alias("b")), "b", "left_semi") \
+            .unionByName(edges.join(large.select(F.col("class").alias("a")), "a", "left_semi")).distinct()
+        edges = materialize(_unsettled(left, joined))
+        if edges.isEmpty():
+            return joined
+        texts = materialize(texts.join(large.where("not pivot").select("doc_id").distinct(), "doc_id", "left_semi"))
+    return joined
+
+
 def ngram_components(documents: DataFrame) -> DataFrame:
     """Groups of near-duplicate documents.
 
@@ -260,24 +333,13 @@ def ngram_components(documents: DataFrame) -> DataFrame:
     nothing. Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id``
     reachable over links, the document itself included.
     """
-    spark = documents.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     classes = materialize(texts.mapInArrow(_class_batches, "doc_id long, n_shingles long, class long"))
-    first = classes.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
-    edges = texts.mapInArrow(_key_batches(parts), "part long, keys binary, classes binary") \
-        .repartition(parts, "part").mapInArrow(_shared_key_edges, "a long, b long")
-    clusters = materialize(connected_components(edges).select(F.col("node").alias("class"), F.col("component").alias("cluster")))
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    placed = clusters.join(blocks, "cluster").join(first, "class") \
-        .withColumn("block", F.pmod(F.xxhash64("class"), "blocks").cast("int"))
-    cells = texts.join(placed, "doc_id") \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                "class", "block", "text")
-    links = cells.repartition(parts, "cluster", "low", "high").sortWithinPartitions("cluster", "low", "high") \
-        .mapInArrow(_verified_links, "a long, b long")
-    joined = connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("joined"))
+    first = classes.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    edges = materialize(texts.mapInArrow(_key_batches, "key long, class long").repartition(parts, "key")
+                        .sortWithinPartitions("key", "class").mapInArrow(_shared_key_edges, "a long, b long").distinct())
+    joined = _link_classes(texts, first, edges).select("class", F.col("part").alias("joined"))
     groups = first.join(joined, "class", "left").withColumn("joined", F.coalesce("joined", "class"))
     lowest = groups.groupBy("joined").agg(F.min("doc_id").alias("component_id"))
     ids = groups.join(lowest, "joined").select("class", "component_id")

@@ -68,9 +68,11 @@ def test_components_of_chains_stars_and_loops(spark):
     assert found == {**{i: 0 for i in range(51)}, **{i: 100 for i in range(100, 160)}, 200: 200, 299: 299, 300: 299}
 
 
-@pytest.mark.parametrize("block", [1000, 3])
-def test_near_duplicates_equal_all_pairs(documents, texts, monkeypatch, block):
-    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", block)
+@pytest.mark.parametrize("block, pivots, rounds", [(200_000, 16, 3), (150, 2, 2), (150, 0, 0)])
+def test_near_duplicates_equal_all_pairs(documents, texts, monkeypatch, block, pivots, rounds):
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(ngram_join, "PIVOTS", pivots)
+    monkeypatch.setattr(ngram_join, "PIVOT_ROUNDS", rounds)
     sets = {}
     for i, text in texts.items():
         words = [w.lower() for w in words_of(text)]
@@ -86,6 +88,22 @@ def test_near_duplicates_equal_all_pairs(documents, texts, monkeypatch, block):
     assert len(set(group.values())) < len(group) - 10
 
 
+def test_near_copies_are_compared_in_proportion_to_their_number(spark, monkeypatch):
+    """Twice the near copies give about twice the texts to compare."""
+    monkeypatch.setattr(ngram_join, "BLOCK_SHINGLES", 2000)
+    cells, place = [], ngram_join._cells
+    monkeypatch.setattr(ngram_join, "_cells", lambda *args: cells.append(place(*args)) or cells[-1])
+    passage = [f"w{i}" for i in range(100)]
+    copied = {}
+    for count in (100, 200):
+        texts = [" ".join([*passage[:i % 90], f"changed{i}", *passage[i % 90 + 1:]]) for i in range(count)]
+        found = ngram_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+        assert {r.component_id for r in found.collect()} == {0}
+        copied[count] = sum(frame.count() for frame in cells)
+        cells.clear()
+    assert copied[100] < 350 and copied[200] < 2.3 * copied[100]
+
+
 @pytest.mark.parametrize("size", [0, 4, 30, 400])
 def test_linked_sets_share_a_meeting_key(size):
     random = np.random.default_rng(size)
