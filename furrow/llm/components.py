@@ -52,11 +52,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two long columns ``a`` and ``b``; repeated edges, both directions and self
     loops are allowed, null ends are dropped. Returns ``node`` and ``component``, one row per
     node. Each round first joins what is connected within a partition, then points the
-    neighbours of every node to the smallest of them, until the graph is a set of stars. A node
+    neighbours of every node to the smallest of them, until the graph is a set of stars. Edges are
+    dealt by their larger end, so that a node with several smaller neighbours keeps one edge. A node
     with very many neighbours is reduced by partial aggregation and joined, never gathered.
     """
     def settled(frame: DataFrame) -> tuple[DataFrame, tuple]:
-        frame = materialize(frame.distinct().mapInArrow(_fold, "a long, b long").distinct())
+        frame = materialize(frame.repartition("a").mapInArrow(_fold, "a long, b long").distinct())
         return frame, frame.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
     pair = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
