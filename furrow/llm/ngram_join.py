@@ -6,8 +6,8 @@ Two documents link when their sets of word shingles have a Jaccard similarity of
 1. Documents with equal shingle sets form one class, so copies are compared once.
 2. Shingles are hashed into groups, with more groups than two linked sets can differ in.
    Linked sets therefore agree on the whole content of some group, and classes that share no
-   group content never meet. Groups holding most shingles come first, since a frequent
-   passage rarely fills one alone.
+   group content never meet. Groups with the rarest shingles come first, so that documents
+   don't meet because of a passage that very many have.
 3. Classes connected through shared groups form clusters. A small cluster is compared by one
    task. A large one is cut into blocks, and each block is first compared with a few pivots of
    the cluster. In a group of near copies that links nearly all of them, and what is connected
@@ -38,12 +38,16 @@ SHINGLE_WORDS = 5
 DIMENSIONS = 64
 #: Children of a tree node.
 FANOUT = 32
+#: Counters for the number of documents that hold a shingle; shingles share them by their hash.
+COUNTERS = 1 << 18
+#: Counters that are summed together.
+COUNTER_SLICE = 1 << 12
 #: Shingles in a block of a large cluster, eight bytes each.
 BLOCK_SHINGLES = 200_000
 #: Documents of a large cluster that all others are compared with in a round.
 PIVOTS = 16
 #: Rounds with pivots before blocks are compared pair by pair.
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 
 _ODD = np.uint64(0xA0761D6478BD642F)
 
@@ -82,15 +86,19 @@ def set_classes(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _group_keys(values: np.ndarray, first: np.ndarray, sets: np.ndarray, above: np.ndarray,
-                differ: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                differ: np.ndarray, holding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the group contents by which each of ``sets`` can meet its partners.
 
+    Of the groups on which two linked sets agree, the one that comes first has only differing
+    groups before it, in either set. So both sets take it, as long as the order depends on nothing
+    but the groups' contents.
+
     ``above`` is the exclusive upper size of the size class, ``differ`` the largest number of
     shingles in which a linked pair can differ. Returns the keys and their sets.
     """
     if not len(sets):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    groups = above // 4 + 3
+    groups = above // 2 + 6
     sizes = first[sets + 1] - first[sets]
     row = np.repeat(np.arange(len(sets)), sizes)
     inner = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -103,21 +111,30 @@ def _group_keys(values: np.ndarray, first: np.ndarray, sets: np.ndarray, above:
     owner = np.repeat(np.arange(len(sets)), groups)
     number = np.arange(len(owner)) - base[owner]
     keys = mix(content + number.astype(np.uint64) * _ODD + (above[owner].astype(np.uint64) << np.uint64(32)))
-    order = np.lexsort((keys, -counts, owner))
+    rarest = np.full(len(owner), np.iinfo(np.int64).max)  # empty groups come last
+    np.minimum.at(rarest, slot, holding[_counter(values[first[sets][row] + inner])])
+    order = np.lexsort((keys, rarest, owner))
     taken = number <= differ[owner]
     return keys[order][taken], sets[owner[taken]]
 
 
-def meeting_keys(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys such that two sets with a similarity of 0.8 or more share at least one of them."""
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def meeting_keys(values: np.ndarray, first: np.ndarray, holding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys such that two sets with a similarity of 0.8 or more share at least one of them.
+
+    ``holding`` has the number of documents by the counter of a shingle.
+    """
     sizes = np.diff(first)
     some = np.flatnonzero(sizes > 3)  # smaller sets only link with equal ones
     n = sizes[some]
     above = 2 << np.floor(np.log2(np.maximum(n, 1))).astype(np.int64)
     largest = n * 5 // 4
-    own = _group_keys(values, first, some, above, (n + np.minimum(largest, above - 1)) // 9)
+    own = _group_keys(values, first, some, above, (n + np.minimum(largest, above - 1)) // 9, holding)
     over = largest >= above
-    upper = _group_keys(values, first, some[over], 2 * above[over], (n + largest)[over] // 9)
+    upper = _group_keys(values, first, some[over], 2 * above[over], (n + largest)[over] // 9, holding)
     return np.concatenate([own[0], upper[0]]), np.concatenate([own[1], upper[1]])
 
 
@@ -129,15 +146,44 @@ def _class_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                               names=["doc_id", "n_shingles", "class"])
 
 
-def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _holding_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counters of all texts of a task, in slices."""
+    holding = np.zeros(COUNTERS, np.int64)
     for batch in chunks(batches):
-        values, first = shingle_sets(batch.column("text"))
-        classes = set_classes(values, first)
-        keys, owner = meeting_keys(values, first)
-        once = np.zeros(len(classes), bool)
-        once[np.unique(classes, return_index=True)[1]] = True
-        keys, owner = keys[once[owner]], owner[once[owner]]
-        yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(classes[owner])], names=["key", "class"])
+        holding += np.bincount(_counter(shingle_sets(batch.column("text"))[0]), minlength=COUNTERS)
+    slices = holding.reshape(-1, min(COUNTER_SLICE, COUNTERS))
+    yield pa.record_batch([pa.array(range(len(slices)), pa.int64()), pa.array([x.tobytes() for x in slices], pa.binary())],
+                          names=["slice", "holding"])
+
+
+def _summed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            total[row["slice"]] = total.get(row["slice"], 0) + np.frombuffer(row["holding"], np.int64)
+    yield pa.record_batch([pa.array(list(total), pa.int64()), pa.array([x.tobytes() for x in total.values()], pa.binary())],
+                          names=["slice", "holding"])
+
+
+def documents_holding(texts: DataFrame) -> np.ndarray:
+    """Documents by the counter of their shingles, an array of ``COUNTERS`` numbers."""
+    schema = "slice long, holding binary"
+    slices = texts.select("text").mapInArrow(_holding_batches, schema).repartition("slice").mapInArrow(_summed_slices, schema).collect()
+    found = {row.slice: np.frombuffer(row.holding, np.int64) for row in slices}
+    return np.concatenate([found[i] for i in sorted(found)]) if found else np.zeros(COUNTERS, np.int64)
+
+
+def _key_batches(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            values, first = shingle_sets(batch.column("text"))
+            classes = set_classes(values, first)
+            keys, owner = meeting_keys(values, first, shared.value)
+            once = np.zeros(len(classes), bool)
+            once[np.unique(classes, return_index=True)[1]] = True
+            keys, owner = keys[once[owner]], owner[once[owner]]
+            yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(classes[owner])], names=["key", "class"])
+    return run
 
 
 def _shared_key_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,7 +384,8 @@ def ngram_components(documents: DataFrame) -> DataFrame:
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     classes = materialize(texts.mapInArrow(_class_batches, "doc_id long, n_shingles long, class long"))
     first = classes.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    edges = materialize(texts.mapInArrow(_key_batches, "key long, class long").repartition(parts, "key")
+    holding = documents.sparkSession.sparkContext.broadcast(documents_holding(texts))
+    edges = materialize(texts.mapInArrow(_key_batches(holding), "key long, class long").repartition(parts, "key")
                         .sortWithinPartitions("key", "class").mapInArrow(_shared_key_edges, "a long, b long").distinct())
     joined = _link_classes(texts, first, edges).select("class", F.col("part").alias("joined"))
     groups = first.join(joined, "class", "left").withColumn("joined", F.coalesce("joined", "class"))

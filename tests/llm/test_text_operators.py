@@ -113,7 +113,8 @@ def test_linked_sets_share_a_meeting_key(size):
         own = int(random.integers(extra + 1))
         one = np.unique(np.concatenate([common, random.integers(0, 1 << 63, own, dtype=np.uint64)]))
         two = np.unique(np.concatenate([common, random.integers(0, 1 << 63, extra - own, dtype=np.uint64)]))
-        keys, owner = ngram_join.meeting_keys(np.concatenate([one, two]), np.array([0, len(one), len(one) + len(two)]))
+        holding = random.integers(1, 9, ngram_join.COUNTERS)
+        keys, owner = ngram_join.meeting_keys(np.concatenate([one, two]), np.array([0, len(one), len(one) + len(two)]), holding)
         assert len(one) == len(two) == len(common) or set(keys[owner == 0].tolist()) & set(keys[owner == 1].tolist())
 
 
