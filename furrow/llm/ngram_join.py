@@ -345,8 +345,6 @@ def _link_classes(texts: DataFrame, classes: DataFrame, edges: DataFrame) -> Dat
     links, joined, compared = None, None, None
     for number in range(PIVOT_ROUNDS + 1):
         members = connected_components(edges).select(F.col("node").alias("class"), F.col("component").alias("cluster")).join(classes, "class")
-        if joined is None:  # most documents are like no other; their texts are left behind here
-            texts = materialize(texts.join(members.select("doc_id"), "doc_id", "left_semi"))
         if joined is None:
             members = members.withColumn("part", F.col("class"))
         else:  # pivots have been compared with all others
@@ -368,6 +366,8 @@ def _link_classes(texts: DataFrame, classes: DataFrame, edges: DataFrame) -> Dat
         edges = materialize(_unsettled(left, joined))
         if edges.isEmpty():
             return joined
+        if number == 0:  # later rounds read the texts of large clusters only
+            texts = materialize(texts.join(large.where("not pivot").select("doc_id").distinct(), "doc_id", "left_semi"))
     return joined
 
 

@@ -166,6 +166,20 @@ def test_rows_that_share_an_id_or_have_none_stay_apart(spark):
     assert sorted((r.doc_id or 9, r.text) for r in corpus_pipeline.cut_repeated_passages(spark, kept, "").collect()) == expected
 
 
+def test_stages_return_columns_of_any_name(spark):
+    """Extra columns may be called like those that the stages work with."""
+    words = [f"word{i}" for i in range(60)]
+    names = ["row", "copy", "n_words", "_words", "kept", "_row", "_copy", "part", "class", "size"]
+    extra = [f"doc_id * 10 + {i} AS {name}" for i, name in enumerate(names)]
+    rows = [(1, " ".join(words), "web"), (2, " ".join(words[:25] + words[:20:-1]), "web"), (3, "a b c", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr("*", *extra)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        for r in kept.collect():
+            assert [r[name] for name in names] == [r.doc_id * 10 + i for i in range(len(names))]
+
+
 def test_bpe_equals_whole_text_encoding(spark, documents, texts):
     from tokenizers import Tokenizer
 
