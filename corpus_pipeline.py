@@ -7,6 +7,8 @@ Each stage takes what the one before kept. Stages exchange Parquet tables with t
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,11 +22,30 @@ from furrow.llm.queries import vocabulary_file
 from furrow.llm.substring_dedup import remove_repeated_passages
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def with_own_columns(stage: Stage) -> Stage:
+    """Let a stage return the columns of its documents, whatever they are called.
+
+    Columns that no stage reads bear other names meanwhile, so they can't be taken for those that
+    the stage works with.
+    """
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        aside = {c: f"column {i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text", "source")}
+        kept = stage(spark, docs.withColumnsRenamed(aside), sf_dir)
+        return kept.select(*(F.col(aside.get(c, c)).alias(c) for c in docs.columns))
+    return run
+
+
+@with_own_columns
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     return score_quality(docs).where("kept").select(*docs.columns)
 
 
+@with_own_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
@@ -39,16 +60,23 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         .withColumn("copy", F.row_number().over(Window.partitionBy("row").orderBy("row"))).where("copy = 1").select(*docs.columns)
 
 
+@with_own_columns
+def _cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return remove_repeated_passages(docs, carry=tuple(docs.columns)).where("n_words > n_removed") \
+        .withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")))
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents with no other words go.
 
-    A document without such a passage keeps its text as it is, white space included.
+    A document without such a passage keeps its text as it is, white space included. ``n_chars``, if
+    there, is the length of what is left.
     """
-    return remove_repeated_passages(docs, carry=tuple(docs.columns)).where("n_words > n_removed") \
-        .withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))) \
-        .withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    cut = _cut_passages(spark, docs, sf_dir)
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
+@with_own_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the weights of the sources ask for."""
     return take_copies(docs, mix_sources(docs))
