@@ -6,8 +6,8 @@ Two documents link when their sets of word shingles have a Jaccard similarity of
 1. Documents with equal shingle sets form one class, so copies are compared once.
 2. Shingles are hashed into groups, with more groups than two linked sets can differ in.
    Linked sets therefore agree on the whole content of some group, and classes that share no
-   group content never meet. Groups holding most shingles come first, since a frequent
-   passage rarely fills one alone.
+   group content never meet. Groups that lie wholly in passages which many documents have come
+   last and are left out where the others suffice, so a common passage brings nobody together.
 3. Classes connected through shared groups form clusters. A small cluster is compared by one
    task. A large one is cut into blocks, and each block is first compared with a few pivots of
    the cluster. In a group of near copies that links nearly all of them, and what is connected
@@ -24,6 +24,7 @@ Two documents link when their sets of word shingles have a Jaccard similarity of
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,12 @@ SHINGLE_WORDS = 5
 DIMENSIONS = 64
 #: Children of a tree node.
 FANOUT = 32
+#: Buckets in which shingles are counted to tell common ones.
+COUNT_BUCKETS = 1 << 18
+#: Shingles are common if their bucket counts more than one in this many documents.
+COMMON_SHARE = 512
 #: Shingles in a block of a large cluster, eight bytes each.
-BLOCK_SHINGLES = 200_000
+BLOCK_SHINGLES = 1_000_000
 #: Documents of a large cluster that all others are compared with in a round.
 PIVOTS = 16
 #: Rounds with pivots before blocks are compared pair by pair.
@@ -81,12 +86,40 @@ def set_classes(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(_segment_sums(mix(values ^ _ODD), first) + sizes * _ODD).view(np.int64)
 
 
+def _bucket(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(COUNT_BUCKETS)).astype(np.int64)
+
+
+def _bucket_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNT_BUCKETS, np.int64)
+    for batch in chunks(batches):
+        counts += np.bincount(_bucket(shingle_sets(batch.column("text"))[0]), minlength=COUNT_BUCKETS)
+    held = np.flatnonzero(counts)
+    yield pa.record_batch([pa.array(held.astype(np.int32)), pa.array(counts[held])], names=["bucket", "n"])
+
+
+def shingle_levels(texts: DataFrame, documents: int) -> np.ndarray:
+    """How common the shingles of every bucket are: 0 for rare ones, one more for each doubling.
+
+    All texts are counted. The array has ``COUNT_BUCKETS`` bytes, however many texts there are, and both
+    the counts and the share that makes a bucket common grow with the table. The levels only decide
+    which groups come first; links are found whatever they are.
+    """
+    common = texts.mapInArrow(_bucket_counts, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")) \
+        .where(F.col("n") * COMMON_SHARE > max(documents, COMMON_SHARE * 8)) \
+        .select("bucket", F.ceil(F.log2(F.col("n") * COMMON_SHARE / max(documents, 1))).cast("int").alias("level")).toPandas()
+    levels = np.zeros(COUNT_BUCKETS, np.uint8)
+    levels[common["bucket"].to_numpy()] = common["level"].to_numpy()
+    return levels
+
+
 def _group_keys(values: np.ndarray, first: np.ndarray, sets: np.ndarray, above: np.ndarray,
-                differ: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                differ: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the group contents by which each of ``sets`` can meet its partners.
 
     ``above`` is the exclusive upper size of the size class, ``differ`` the largest number of
-    shingles in which a linked pair can differ. Returns the keys and their sets.
+    shingles in which a linked pair can differ. The order of groups depends on their contents
+    alone, so of two linked sets both take a group that they share. Returns the keys and their sets.
     """
     if not len(sets):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -94,30 +127,37 @@ def _group_keys(values: np.ndarray, first: np.ndarray, sets: np.ndarray, above:
     sizes = first[sets + 1] - first[sets]
     row = np.repeat(np.arange(len(sets)), sizes)
     inner = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    shingles = mix(values[first[sets][row] + inner] + _ODD)
+    values = values[first[sets][row] + inner]
+    shingles = mix(values + _ODD)
     base = np.cumsum(groups) - groups
     slot = base[row] + (shingles % groups[row].astype(np.uint64)).astype(np.int64)
     order = np.argsort(slot, kind="stable")
     counts = np.bincount(slot, minlength=int(groups.sum()))
     content = _segment_sums(mix(shingles[order]), np.concatenate([[0], np.cumsum(counts)]))
+    level = np.full(len(counts), 255, np.uint8)  # of the rarest shingle; empty groups come last
+    held = np.flatnonzero(counts)
+    level[held] = np.minimum.reduceat(levels[_bucket(values[order])], (np.cumsum(counts) - counts)[held])
     owner = np.repeat(np.arange(len(sets)), groups)
     number = np.arange(len(owner)) - base[owner]
     keys = mix(content + number.astype(np.uint64) * _ODD + (above[owner].astype(np.uint64) << np.uint64(32)))
-    order = np.lexsort((keys, -counts, owner))
+    order = np.lexsort((keys, -counts, level, owner))
     taken = number <= differ[owner]
     return keys[order][taken], sets[owner[taken]]
 
 
-def meeting_keys(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys such that two sets with a similarity of 0.8 or more share at least one of them."""
+def meeting_keys(values: np.ndarray, first: np.ndarray, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys such that two sets with a similarity of 0.8 or more share at least one of them.
+
+    ``levels`` tells how common shingles are, see ``shingle_levels``.
+    """
     sizes = np.diff(first)
     some = np.flatnonzero(sizes > 3)  # smaller sets only link with equal ones
     n = sizes[some]
     above = 2 << np.floor(np.log2(np.maximum(n, 1))).astype(np.int64)
     largest = n * 5 // 4
-    own = _group_keys(values, first, some, above, (n + np.minimum(largest, above - 1)) // 9)
+    own = _group_keys(values, first, some, above, (n + np.minimum(largest, above - 1)) // 9, levels)
     over = largest >= above
-    upper = _group_keys(values, first, some[over], 2 * above[over], (n + largest)[over] // 9)
+    upper = _group_keys(values, first, some[over], 2 * above[over], (n + largest)[over] // 9, levels)
     return np.concatenate([own[0], upper[0]]), np.concatenate([own[1], upper[1]])
 
 
@@ -129,11 +169,11 @@ def _class_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                               names=["doc_id", "n_shingles", "class"])
 
 
-def _key_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _key_batches(batches: Iterator[pa.RecordBatch], levels: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         values, first = shingle_sets(batch.column("text"))
         classes = set_classes(values, first)
-        keys, owner = meeting_keys(values, first)
+        keys, owner = meeting_keys(values, first, levels)
         once = np.zeros(len(classes), bool)
         once[np.unique(classes, return_index=True)[1]] = True
         keys, owner = keys[once[owner]], owner[once[owner]]
@@ -338,7 +378,8 @@ def ngram_components(documents: DataFrame) -> DataFrame:
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     classes = materialize(texts.mapInArrow(_class_batches, "doc_id long, n_shingles long, class long"))
     first = classes.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    edges = materialize(texts.mapInArrow(_key_batches, "key long, class long").repartition(parts, "key")
+    levels = shingle_levels(texts, classes.count())
+    edges = materialize(texts.mapInArrow(partial(_key_batches, levels=levels), "key long, class long").repartition(parts, "key")
                         .sortWithinPartitions("key", "class").mapInArrow(_shared_key_edges, "a long, b long").distinct())
     joined = _link_classes(texts, first, edges).select("class", F.col("part").alias("joined"))
     groups = first.join(joined, "class", "left").withColumn("joined", F.coalesce("joined", "class"))

@@ -104,6 +104,18 @@ def test_near_copies_are_compared_in_proportion_to_their_number(spark, monkeypat
     assert copied[100] < 350 and copied[200] < 2.3 * copied[100]
 
 
+def test_a_common_passage_brings_no_documents_together(spark, monkeypatch):
+    """Different texts that share a third of their words aren't compared, however many they are."""
+    cells, place = [], ngram_join._cells
+    monkeypatch.setattr(ngram_join, "_cells", lambda *args: cells.append(place(*args)) or cells[-1])
+    passage = " ".join(f"w{i}" for i in range(40))
+    texts = [" ".join([passage, *(f"own{number}x{i}" for i in range(80))]) for number in range(300)]
+    texts += [texts[0] + " end"]
+    found = {r.doc_id: r.component_id for r in ngram_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {i: i % 300 for i in range(301)}
+    assert sum(frame.count() for frame in cells) < 30
+
+
 @pytest.mark.parametrize("size", [0, 4, 30, 400])
 def test_linked_sets_share_a_meeting_key(size):
     random = np.random.default_rng(size)
@@ -113,7 +125,8 @@ def test_linked_sets_share_a_meeting_key(size):
         own = int(random.integers(extra + 1))
         one = np.unique(np.concatenate([common, random.integers(0, 1 << 63, own, dtype=np.uint64)]))
         two = np.unique(np.concatenate([common, random.integers(0, 1 << 63, extra - own, dtype=np.uint64)]))
-        keys, owner = ngram_join.meeting_keys(np.concatenate([one, two]), np.array([0, len(one), len(one) + len(two)]))
+        levels = random.integers(0, 3, ngram_join.COUNT_BUCKETS).astype(np.uint8)
+        keys, owner = ngram_join.meeting_keys(np.concatenate([one, two]), np.array([0, len(one), len(one) + len(two)]), levels)
         assert len(one) == len(two) == len(common) or set(keys[owner == 0].tolist()) & set(keys[owner == 1].tolist())
 
 
