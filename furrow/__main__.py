@@ -34,6 +34,7 @@ JOBS = {
     "climate-anomaly-series": weather.run_climate_anomaly_series,
     "suspect-readings": weather.run_suspect_readings,
     "top-sites-by-age": audience.run_top_sites_by_age,
+    "audience-reach-plan": audience.run_audience_reach_plan,
     "segment-user-count": audience.run_segment_user_count,
     "oldest-segment-user": audience.run_oldest_segment_user,
     "genre-counts-by-prefix": movies.run_genre_counts_by_prefix,

@@ -87,6 +87,45 @@ def top_sites_by_age(
     )
 
 
+def audience_reach_plan(
+    members: DataFrame,
+    visits: DataFrame,
+    low: int = TOP_SITES_LOW,
+    high: int = TOP_SITES_HIGH,
+    k: int = TOP_SITES_K,
+) -> DataFrame:
+    """Up to ``k`` websites that together reach the most members aged ``low`` to ``high``.
+
+    Every member row with a name is one person. Each step takes the website that reaches the most
+    people whom no earlier one reaches, ties to the lowest name, and the plan ends early when no
+    website adds anyone. Returns ``step, website, n_new, n_reached, share``, where ``share`` is of all
+    people in the age band, with or without visits.
+
+    Visits are reduced to one row per name and website before the join, with the people of a name as
+    a number, and these rows are kept for all steps. A step brings one row to the driver.
+    """
+    in_band = filter_range(members, "age", low, high).where(F.col("name").isNotNull()).groupBy("name").agg(F.count(F.lit(1)).alias("people"))
+    seen = visits.where(F.col("website").isNotNull()).select(F.col("username").alias("name"), "website").distinct()
+    reach = in_band.join(seen, "name").persist()
+    everyone = in_band.agg(F.sum("people")).first()[0]
+    plan, reached = [], 0
+    for step in range(1, k + 1):
+        chosen = reach.where(F.col("website").isin([row[1] for row in plan])).select("name")
+        best = (
+            reach.join(chosen, "name", "left_anti")
+            .groupBy("website")
+            .agg(F.sum("people").alias("n"))
+            .orderBy(F.desc("n"), F.asc("website"))
+            .first()
+        )
+        if best is None:
+            break
+        reached += best["n"]
+        plan.append((step, best["website"], best["n"], reached, reached / everyone))
+    reach.unpersist()
+    return members.sparkSession.createDataFrame(plan, "step int, website string, n_new long, n_reached long, share double")
+
+
 def segment_user_count(profiles: DataFrame, job: str = DEFAULT_JOB, gender: str = COUNT_GENDER) -> DataFrame:
     """One row ``n``: profiles with exactly this occupation and gender; 0 when none."""
     return (

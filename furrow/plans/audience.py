@@ -46,6 +46,10 @@ def top_sites_by_age_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.top_sites_by_age(_members(spark, tables_dir), _visits(spark, tables_dir))
 
 
+def audience_reach_plan_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.audience_reach_plan(_members(spark, tables_dir), _visits(spark, tables_dir))
+
+
 def user_profiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _profiles(spark, tables_dir)
 
@@ -72,6 +76,17 @@ def run_top_sites_by_age(spark: SparkSession, members_path: str, visits_path: st
     return out
 
 
+def run_audience_reach_plan(spark: SparkSession, members_path: str, visits_path: str, output_path: str,
+                            low: int = ops.TOP_SITES_LOW, high: int = ops.TOP_SITES_HIGH,
+                            k: int = ops.TOP_SITES_K) -> DataFrame:
+    """Write one tab-separated line per chosen website, in the order of choice."""
+    members = ops.parse_members(read_text_lines(spark, members_path, line_numbers=False))
+    visits = ops.parse_visits(read_text_lines(spark, visits_path, line_numbers=False))
+    out = ops.audience_reach_plan(members, visits, low, high, k)
+    write_delimited(out.coalesce(1), output_path)
+    return out
+
+
 def run_segment_user_count(spark: SparkSession, profiles_path: str, output_path: str,
                            job: str = ops.DEFAULT_JOB, gender: str = ops.COUNT_GENDER) -> DataFrame:
     """Write the count as one text line."""
@@ -132,6 +147,23 @@ WHERE m.age BETWEEN 18 AND 25 AND v.website IS NOT NULL
 GROUP BY website ORDER BY n DESC, website LIMIT 5
 """
 
+# Every step leaves out the people whom the websites of earlier steps reach.
+AUDIENCE_REACH_PLAN_SQL = f"""
+WITH people AS (SELECT * FROM ({SITE_MEMBERS_SQL}) WHERE name IS NOT NULL AND age BETWEEN 18 AND 25),
+reach AS (SELECT DISTINCT p.file_name || ':' || p.line_no AS person, website
+          FROM people p JOIN ({SITE_VISITS_SQL}) v ON p.name = v.username WHERE website IS NOT NULL),
+plan0 AS (SELECT 0 AS step, NULL::VARCHAR AS website, 0 AS n_new LIMIT 0)
+""" + "".join(f""",
+plan{step} AS (
+  FROM plan{step - 1} UNION ALL
+  (SELECT {step}, website, count(*) AS n FROM reach
+   WHERE person NOT IN (SELECT person FROM reach WHERE website IN (SELECT website FROM plan{step - 1}))
+   GROUP BY website ORDER BY n DESC, website LIMIT 1))""" for step in range(1, 6)) + """
+SELECT step, website, n_new, (sum(n_new) OVER (ORDER BY step))::BIGINT AS n_reached,
+       sum(n_new) OVER (ORDER BY step) / (SELECT count(*) FROM people) AS share
+FROM plan5
+"""
+
 SEGMENT_USER_COUNT_SQL = f"""
 SELECT count(*) AS n FROM ({USER_PROFILES_SQL})
 WHERE occupation = 'lawyer' AND gender = 'M' AND user_id IS NOT NULL

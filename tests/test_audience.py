@@ -39,6 +39,15 @@ def test_top_sites_by_age(spark):
     assert ops.top_sites_by_age(members, visits, k=2).count() == 2
 
 
+def test_reach_plan_counts_nobody_twice(spark):
+    members, visits = _audience(spark)
+    got = [tuple(r) for r in ops.audience_reach_plan(members, visits).collect()]
+    # amy, bob and two people called eve; the sites that only amy or only bob visits add nobody else
+    assert got == [(1, "youtube.com", 3, 3, 0.75), (2, "Bing.com", 1, 4, 1.0)]
+    assert ops.audience_reach_plan(members, visits, k=1).count() == 1
+    assert ops.audience_reach_plan(members, visits, low=90, high=99).count() == 0
+
+
 def test_member_visits_and_site_counts(spark):
     members, visits = _audience(spark)
     pairs = collect(ops.member_visits(members, visits))
