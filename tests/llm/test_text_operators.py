@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -163,6 +164,28 @@ def test_repeated_strings_all_go(documents, texts, monkeypatch, shard):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
+@pytest.mark.parametrize("depth", [8, 9, 40, 400])
+def test_suffixes_are_ranked_by_their_first_bytes(depth):
+    random = np.random.default_rng(5)
+    text = b"".join([random.integers(0, 3, 900, np.uint8).tobytes() * 2, b"ab" * 700, bytes(700), "Übermaß ".encode() * 90])
+    places = random.permutation(len(text) - depth + 1)[:3000]
+    array = suffix_dedup.SuffixArray(text, places, depth)
+    strings = [text[p:p + depth] for p in array.places.tolist()]
+    assert sorted(array.places) == sorted(places) and strings == sorted(strings)
+    assert [a == b for a, b in pairwise(array.ranks.tolist())] == [a == b for a, b in pairwise(strings)]
+
+
+def test_arrays_stay_small_when_many_anchors_repeat(monkeypatch):
+    random, sizes, build = np.random.default_rng(6), [], suffix_dedup.SuffixArray
+    monkeypatch.setattr(suffix_dedup, "SuffixArray", lambda text, *rest: sizes.append(len(text)) or build(text, *rest))
+    pieces = [random.bytes(700) for _ in range(400)]
+    rows = [{"key": k, "block": 0, "low": 0, "high": 0, "place": place, "tie": 0, "start": 5, "piece": end + piece + end}
+            for k, piece in enumerate(pieces) for place, end in ((2 * k, b"<"), (2 * k + 1, b">"))]
+    found = [r for b in suffix_dedup._shard_repeats(400)(iter(pa.Table.from_pylist(rows).to_batches(max_chunksize=90))) for r in b.to_pylist()]
+    assert sorted((r["place"], r["start"], r["windows"]) for r in found) == [(place, 6, 301) for place in range(800)]
+    assert sum(sizes) == 800 * 702 and max(sizes) <= suffix_dedup.ARRAY_BYTES + 2 * 702
+
+
 def test_rows_that_share_an_id_or_have_none_stay_apart(spark):
     long, other, third = (" ".join(f"{c}{i}" for i in range(30)) for c in "abc")
     rows = [(1, long), (1, long), (1, other), (2, "x " + other), (None, third), (None, "y " + long), (None, third), (3, "short"), (3, "short")]
