Shuffle pairs of words once to find set phrases (set_phrases)

Symptom: Finding set phrases wrote and read 262 MB of shuffle for 340,000 lines.
Evidence: The plan built all pairs of neighbouring words four times: for the pairs themselves, for how often a word begins and ends a pair, and for the total. Each time 61 MB were shuffled.
Fix: How often a word begins or ends a pair is now counted straight from the lines, which shuffles one row per word and task, and the total is a sum over line lengths. Lines are split into words once per scan, not twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 559 -> 367 s, shuffle 2.20 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2515 -> 1151 s, shuffle 10.98 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 3.35 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 551 -> 344 s, shuffle 2.20 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -83,19 +83,18 @@ def set_phrases(lines: DataFrame, min_count: int = MIN_PAIRS, min_score: float =
     ``score`` is the log-likelihood ratio of the pair's counts against those expected if the two
     words were independent. Pairs never cross lines.
     """
+    words = lines.select(_words().alias("words"))
+    in_line = F.greatest(F.size("words") - 1, F.lit(0))
+    first, second = F.slice("words", F.lit(1), in_line), F.slice("words", F.lit(2), in_line)
     pairs = (
-        lines.select(_words().alias("words"))
-        .where(F.size("words") > 1)
-        .select(F.explode(F.arrays_zip(
-            F.slice("words", F.lit(1), F.size("words") - 1).alias("word"),
-            F.slice("words", F.lit(2), F.size("words") - 1).alias("next_word"),
-        )).alias("pair"))
+        words.select(F.explode(F.arrays_zip(first.alias("word"), second.alias("next_word"))).alias("pair"))
         .groupBy("pair.word", "pair.next_word")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    total = pairs.agg(F.sum("n")).scalar()
-    begins = pairs.groupBy("word").agg(F.sum("n").alias("a"))
-    ends = pairs.groupBy("next_word").agg(F.sum("n").alias("b"))
+    # Counted from the lines, these shuffle a row per word and task; summed up from pairs, they would shuffle every pair again.
+    begins = words.select(F.explode(first).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("a"))
+    ends = words.select(F.explode(second).alias("next_word")).groupBy("next_word").agg(F.count(F.lit(1)).alias("b"))
+    total = words.agg(F.sum(in_line)).scalar()
     counted = (
         pairs.where(F.col("n") >= min_count)
         .join(begins, "word")

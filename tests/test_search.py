@@ -103,6 +103,17 @@ def test_phrases_meet_more_often_than_by_chance(lines):
     assert all(got[key][0] == n and math.isclose(got[key][1], score, rel_tol=1e-9) for key, (n, score) in want.items())
 
 
+def test_lines_without_a_pair_change_no_phrase(spark, lines):
+    odd = spark.createDataFrame([("odd.txt", 1, None), (None, None, ""), (None, 2, " \t"), ("odd.txt", None, "New"), ("odd.txt", 4, " york ")], lines.schema)
+    found = {(r.word, r.next_word, r.n, r.score) for r in ops.set_phrases(lines).collect()}
+    assert found and {(r.word, r.next_word, r.n, r.score) for r in ops.set_phrases(lines.union(odd)).collect()} == found
+
+
+def test_pairs_are_shuffled_once(lines):
+    plan = ops.set_phrases(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("arrays_zip") == 1
+
+
 def test_no_text_at_all(lines):
     none = lines.where("false")
     assert ops.search_index(none).count() == ops.file_keywords(none).count() == ops.set_phrases(none).count() == 0
