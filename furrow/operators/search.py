Build the full-text index with one shuffle (search_index)

Symptom: Indexing 340,000 lines wrote 102 MB of shuffle and read 157 MB.
Evidence: Words were shuffled by hash to collect their lines, and the finished index was shuffled again by ranges of words. To find the ranges, the first shuffle was read and aggregated twice.
Fix: Words are dealt by ranges first and collected there, so the index is already in place and only needs sorting. A line sends each of its words once with a count, so a word repeated within lines adds no rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 532 -> 463 s, shuffle 1.07 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.38 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 235 -> 268 MB; at 6 GB of input CPU 1972 -> 1657 s, shuffle 6.28 -> 3.05 GB, spill 2.98 -> 1.83 GB, read 1.77 -> 2.61 GB, longest task 58 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 470 -> 446 s, shuffle 1.07 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.38 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 235 -> 268 MB.

@@ -25,13 +25,20 @@ def _words():
 def search_index(lines: DataFrame) -> DataFrame:
     """``word, file_name, n, line_nos``: the lines of every file that hold a word, ascending.
 
-    A word found everywhere is spread over as many groups as there are files, and each task sends
-    the line numbers of a group once, however often the word occurs in them.
+    The rows are dealt by ranges of words. A word found everywhere is spread over as many groups
+    as there are files, and a line sends each of its words once, however often it holds them.
     """
+    words = lines.select("file_name", "line_no", F.sort_array(_words()).alias("words"))
+    # Equal words of a line now follow each other; a word's occurrences reach up to where the next one starts.
+    starts = F.filter(F.transform("words", lambda word, at: F.when((at == 0) | (word != F.get("words", at - 1)), at)), F.isnotnull)
+    ends = F.slice(F.array_append("starts", F.size("words")), F.lit(2), F.size("starts"))
     return (
-        lines.select("file_name", "line_no", F.explode(_words()).alias("word"))
+        words.withColumn("starts", starts)
+        .select("file_name", "line_no", "words", F.explode(F.arrays_zip(F.col("starts").alias("start"), ends.alias("end"))).alias("run"))
+        .select("file_name", "line_no", F.get("words", F.col("run.start")).alias("word"), (F.col("run.end") - F.col("run.start")).alias("n"))
+        .repartitionByRange("word", "file_name")
         .groupBy("word", "file_name")
-        .agg(F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("line_no")).alias("line_nos"))
+        .agg(F.sum("n").alias("n"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
     )
 
 

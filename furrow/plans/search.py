@@ -24,8 +24,8 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _by_word(index: DataFrame) -> DataFrame:
-    """Deal an index over its files by ranges of words, so that a lookup reads few of them."""
-    return index.repartitionByRange("word", "file_name").sortWithinPartitions("word", "file_name")
+    """Sort an index, which is dealt by ranges of words, so that a lookup reads few of its files."""
+    return index.sortWithinPartitions("word", "file_name")
 
 
 def search_index_query(spark: SparkSession, tables_dir: str) -> DataFrame:

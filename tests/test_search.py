@@ -6,8 +6,10 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from furrow.operators import search as ops
 from furrow.plans import search as plans
@@ -49,6 +51,22 @@ def test_index_lists_every_line_of_a_word(lines):
     assert got == {key: (counts[key], sorted(held[key])) for key in held}
 
 
+def test_index_of_odd_and_repeated_lines(spark):
+    rows = [("a", 2, "x y x X"), ("a", 2, "x y x X"), ("a", 1, " x "), (None, 1, "y"), (None, None, "y y"), ("b", None, "z"), ("b", 3, None), ("b", 4, "")]
+    index = ops.search_index(spark.createDataFrame(rows, "file_name string, line_no bigint, line string")).collect()
+    assert sorted((r.word, r.file_name or "", r.n, r.line_nos) for r in index) == [("x", "a", 7, [1, 2]), ("y", "", 3, [1]), ("y", "a", 2, [2]), ("z", "b", 1, [])]
+
+
+def test_index_is_shuffled_once_and_stored_in_order_of_words(spark, lines, tmp_dir):
+    index = plans._by_word(ops.search_index(lines))
+    assert index._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    index.write.parquet(f"{tmp_dir}/ordered")
+    key = F.struct("word", "file_name")
+    files = spark.read.parquet(f"{tmp_dir}/ordered").groupBy("_metadata.file_name").agg(F.min(key).alias("first"), F.max(key).alias("last"))
+    bounds = sorted((r["first"], r["last"]) for r in files.collect())
+    assert all(last < first for (_, last), (first, _) in pairwise(bounds))
+
+
 def test_index_is_replaced_and_answers_lookups(spark, lines, tmp_dir):
     source, index = f"{tmp_dir}/in", f"{tmp_dir}/index"
     lines.where("file_name = 'f1.txt'").orderBy("line_no").select("line").coalesce(1).write.text(source)
